@@ -39,6 +39,10 @@ def running_totals(
     within a group: rows with equal ``order`` get the same bucket and are summed
     in an unspecified order among themselves.
     """
+    if not group:
+        return running_totals(
+            df.withColumn("_all", F.lit(0)), ["_all"], order, sums, descending, rows_per_bucket, tiebreak
+        ).drop("_all")
     x = F.col(order).cast("double")
     key = -x if descending else x
     stats = df.groupBy(*group).agg(
@@ -80,3 +84,17 @@ def dense_positions(
     ranked = df.withColumn("_one", F.lit(1))
     res = running_totals(ranked, group, order, {"_cnt": "_one"}, rows_per_bucket=rows_per_bucket, tiebreak=tiebreak)
     return res.withColumn(out, (F.col("_cnt") - 1).cast("long")).drop("_one", "_cnt")
+
+
+def with_group_count(df: DataFrame, group: list[str], out: str = "n") -> DataFrame:
+    """Attach each group's row count via a grouped count joined back on the group key."""
+    if not group:
+        counted = with_group_count(df.withColumn("_all", F.lit(0)), ["_all"], out)
+        return counted.drop("_all")
+    counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias(out))
+    return df.join(counts, on=group, how="inner")
+
+
+def seeded_order(seed: int, cols: list[str]) -> Column:
+    """A repeatable pseudo-random 52-bit sort key per row, exact as a double."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]), 12)
