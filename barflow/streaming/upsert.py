@@ -1,0 +1,60 @@
+"""Keyed upserts into a hash-bucketed Parquet table from ``foreachBatch``.
+
+The table is partitioned by ``bucket = pmod(xxhash64(bucket columns), B)``.
+A micro-batch reads only the buckets it touches, merges its rows with them
+by key, cuts the lineage with a reliable checkpoint and overwrites just
+those partitions. Merging is idempotent (latest wins by comparison, not by
+arrival), so a batch replayed after a restart leaves the same rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barflow.session import ensure_checkpoint_dir
+
+
+def bucket_of(cols: list[str], buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
+
+
+def read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path).filter(F.col("bucket").isin(buckets))
+    except AnalysisException:
+        return None
+
+
+def merge_into(
+    updates: DataFrame,
+    path: str,
+    bucket_cols: list[str],
+    buckets: int,
+    combine: Callable[[DataFrame], DataFrame],
+) -> tuple[list[int], DataFrame | None]:
+    """Merge ``updates`` into the table at ``path``; returns the touched buckets and their new rows."""
+    spark = updates.sparkSession
+    ensure_checkpoint_dir(spark)
+    updates = updates.withColumn("bucket", bucket_of(bucket_cols, buckets))
+    touched = sorted(r["bucket"] for r in updates.select("bucket").distinct().collect())
+    if not touched:
+        return [], None
+    old = read_buckets(spark, path, touched)
+    both = updates if old is None else old.unionByName(updates)
+    merged = combine(both).checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(path)
+    )
+    return touched, merged
+
+
+def replace_buckets(rows: DataFrame, path: str) -> None:
+    """Overwrite the partitions of ``rows``' buckets in the table at ``path``."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
