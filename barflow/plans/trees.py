@@ -170,3 +170,38 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         *KEYS, "trade_date", "prediction", class_name("prediction", 3).alias("predicted_name"), "probability"
     )
+
+
+def augmented_tree_training(spark: SparkSession, data_dir: str, target: int = 2000, seed: int = 7) -> DataFrame:
+    """Train and validate the direction tree on bar series enlarged with synthetic bars.
+
+    The augmented rows carry random calendar days, so a series is ordered by
+    (trade_date, row_id). Extended features and labels are derived on that
+    order, then the 75/25 and 80/20 time splits are fitted and scored as in
+    the strategy comparison. Synthetic days interleave with real ones, so test
+    rows can lie between training rows in time; the scores show what the
+    augmentation gives, not a clean forecast.
+    """
+    from barflow.operators.augment import augment
+    from barflow.operators.features import complete
+    from barflow.operators.indicators import with_indicators
+    from barflow.plans.bars import bars as load_daily_bars
+
+    aug = augment(load_daily_bars(spark, data_dir), target, "mixed", seed)
+    aug = aug.withColumn("seq", F.unix_date("trade_date").cast("long") * F.lit(10_000_000) + F.col("row_id"))
+    feats = with_indicators(aug, ["symbol"], order="seq").filter(complete("extended"))
+    feats = feats.select("symbol", "seq", *EXTENDED_FEATURES, F.col("direction").alias("label"))
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    from barflow.operators.series import index_series
+
+    ix = index_series(feats, ["symbol"], order="seq")
+    rows = []
+    for name, frac in [("standard_75_25", 0.75), ("current_80_20", 0.8)]:
+        role = F.when(F.col("rn") < F.floor(F.col("n") * F.lit(frac)), "train").otherwise("test")
+        folds = ix.withColumn("role", role).withColumn("fold", F.lit(0))
+        scores = fold_scores(spark, folds, EXTENDED_FEATURES).collect()
+        for s in scores:
+            rows.append((name, 1, s.train_rows, s.test_rows, s.accuracy, 0.0))
+    return spark.createDataFrame(
+        rows, "strategy string, folds int, train_rows bigint, test_rows bigint, mean_accuracy double, std_accuracy double"
+    )
