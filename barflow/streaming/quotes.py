@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.columns import class_name
 from barflow.operators.indicators import with_indicators
-from barflow.session import scratch_path, table_path
+from barflow.session import scratch_path
 from barflow.sources.quotes import QUOTE_SCHEMA, parse_lines
 from barflow.streaming.upsert import merge_into, replace_buckets
 
@@ -97,10 +97,19 @@ def process_batch(paths: QuoteStreamPaths, buckets: int, with_labels: bool):
 
 
 def run_quote_stream(
-    spark: SparkSession, source: str, paths: QuoteStreamPaths, buckets: int = 16, files_per_batch: int = 1, with_labels: bool = False
+    spark: SparkSession,
+    source: str,
+    paths: QuoteStreamPaths,
+    buckets: int = 16,
+    files_per_batch: int = 1,
+    with_labels: bool = False,
+    file_glob: str | None = None,
 ) -> None:
-    """Read quote files as a stream until caught up, upserting current lines (and labels)."""
-    stream = spark.readStream.schema(QUOTE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    """Read quote files under ``source`` as a stream until caught up, upserting current lines (and labels)."""
+    reader = spark.readStream.schema(QUOTE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    stream = reader.parquet(source)
     query = (
         stream.writeStream.foreachBatch(process_batch(paths, buckets, with_labels))
         .option("checkpointLocation", paths.checkpoint)
@@ -117,12 +126,12 @@ def streamed_bars(spark: SparkSession, paths: QuoteStreamPaths) -> DataFrame:
 def quote_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the quote lines into the clean bar table and return its rows once caught up."""
     paths = QuoteStreamPaths(scratch_path(spark, "quote-stream"))
-    run_quote_stream(spark, table_path(data_dir, "quote_history"), paths)
+    run_quote_stream(spark, data_dir, paths, file_glob="quote_history.parquet")
     return streamed_bars(spark, paths)
 
 
 def label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the quote lines, keeping next-day labels of every series current."""
     paths = QuoteStreamPaths(scratch_path(spark, "label-stream"))
-    run_quote_stream(spark, table_path(data_dir, "quote_history"), paths, with_labels=True)
+    run_quote_stream(spark, data_dir, paths, with_labels=True, file_glob="quote_history.parquet")
     return spark.read.parquet(paths.labels).drop("bucket")

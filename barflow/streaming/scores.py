@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barflow.plans.bars import bars as load_bars
 from barflow.plans.signals import outcomes_from
-from barflow.session import scratch_path, table_path
+from barflow.session import scratch_path
 from barflow.sources.scores import SCORE_KEYS, SCORE_SCHEMA
 from barflow.streaming.upsert import merge_into, replace_buckets
 
@@ -23,7 +23,9 @@ def _combine(df: DataFrame) -> DataFrame:
     return out.select("bucket", *SCORE_KEYS, "s.scored_at", "s.score_id", "s.predicted", "s.probability")
 
 
-def run_score_stream(spark: SparkSession, source: str, bars: DataFrame, root: str, buckets: int = 16) -> None:
+def run_score_stream(
+    spark: SparkSession, source: str, bars: DataFrame, root: str, buckets: int = 16, file_glob: str | None = None
+) -> None:
     current, outcomes = f"{root}/current_scores", f"{root}/outcomes"
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -36,7 +38,10 @@ def run_score_stream(spark: SparkSession, source: str, bars: DataFrame, root: st
         # buckets whose scores all lost their outcome must still be replaced
         replace_buckets(paired.unionByName(_placeholders(empty, paired), allowMissingColumns=True), outcomes)
 
-    stream = spark.readStream.schema(SCORE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+    reader = spark.readStream.schema(SCORE_SCHEMA).option("maxFilesPerTrigger", 1)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    stream = reader.parquet(source)
     q = stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
     q.awaitTermination()
 
@@ -48,5 +53,5 @@ def _placeholders(buckets: DataFrame, paired: DataFrame) -> DataFrame:
 def score_outcome_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the scores, keeping them paired with outcomes; rows once caught up."""
     root = scratch_path(spark, "score-stream")
-    run_score_stream(spark, table_path(data_dir, "signal_scores"), load_bars(spark, data_dir), root)
+    run_score_stream(spark, data_dir, load_bars(spark, data_dir), root, file_glob="signal_scores.parquet")
     return spark.read.parquet(f"{root}/outcomes").filter(F.col("model_name").isNotNull()).drop("bucket")
