@@ -1,4 +1,4 @@
-"""Jobs that judge model scores against what the market did next.
+"""Jobs that measure model scores against what the market did next.
 
 Every report starts from ``scored_outcomes``: the current score of each
 (model, symbol, bar) paired with the bar's actual next-day move.
