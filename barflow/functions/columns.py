@@ -67,22 +67,25 @@ def class_name(code: str | Column, classes: str | Column | int = 3) -> Column:
 
 def strip_money(c: str | Column) -> Column:
     """Trim a price or volume text, then drop every '$' and ','."""
-    return F.regexp_replace(F.trim(col(c)), r"[$,]", "")
+    return F.translate(F.trim(col(c)), "$,", "")
 
 
-# A decimal number after cleaning: optional sign, digits with an optional fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# A whole number after cleaning.
-WHOLE_TEXT = r"^[+-]?[0-9]+$"
+def _only(s: Column, chars: str) -> Column:
+    """True when the text consists of ``chars`` alone (or is empty)."""
+    return F.translate(s, chars, "") == F.lit("")
 
 
 def parse_decimal(c: str | Column) -> Column:
-    """Money text such as ' $1,234.50' to a double; null when it is not a number."""
+    """Money text such as ' $1,234.50' to a double; null when it is not a plain decimal number.
+
+    Only digits, a sign and a point may remain after cleaning, which rules out
+    exponents, NaN and infinities; the cast then rejects misplaced signs or points.
+    """
     s = strip_money(c)
-    return F.when(s.rlike(DECIMAL_TEXT), s.try_cast("double"))
+    return F.when(_only(s, "0123456789.+-"), s.try_cast("double"))
 
 
 def parse_whole(c: str | Column) -> Column:
     """Share-count text such as '1,234,567' to a long; null when not a whole number."""
     s = strip_money(c)
-    return F.when(s.rlike(WHOLE_TEXT), s.try_cast("bigint"))
+    return F.when(_only(s, "0123456789+-"), s.try_cast("bigint"))

@@ -182,3 +182,39 @@ SELECT symbol, direction, any_value(direction_name) AS direction_name, count(*)
   count(*) / sum(count(*)) OVER (PARTITION BY symbol) AS share
 FROM ({FORWARD_LABELS_SQL}) WHERE direction IS NOT NULL GROUP BY symbol, direction
 """
+
+
+def _indicator_columns(cols: list[str]) -> str:
+    from barflow.plans.indicator_sql import indicator_sql
+
+    return f"SELECT symbol, trade_date, {', '.join(cols)} FROM ({indicator_sql(BAR_LOAD_SQL, KEYS)})"
+
+
+DAILY_RETURNS_SQL = _indicator_columns(
+    ["close_ret_1", "volume_change_1", "prev_volume", "close_mom_2", "close_mom_3", "close_mom_5", "volume_mom_1",
+     "volume_mom_2", "volume_mom_3", "volume_mom_5", "ret_lag_1", "ret_lag_2", "ret_lag_3", "volume_ratio_lag_1",
+     "volume_ratio_lag_2", "volume_ratio_lag_3", "prev_day_up"]
+)
+MOVING_AVERAGES_SQL = _indicator_columns(
+    ["sma_close_3", "sma_close_5", "sma_close_10", "sma_close_20", "sma_volume_5", "sma_volume_10",
+     "above_sma_close_3", "above_sma_close_5", "above_sma_close_10", "above_sma_close_20", "above_sma_volume_5",
+     "close_sma_ratio_5", "close_sma_ratio_10", "close_sma_ratio_20", "volume_sma_ratio_10", "sma_slope_5",
+     "sma_slope_10", "sma_slope_20"]
+)
+VOLATILITY_MEASURES_SQL = _indicator_columns(["ret_std_5", "ret_std_10", "close_std_5", "close_std_10", "vol_ratio"])
+RSI_14_SQL = _indicator_columns(["rsi"])
+BOLLINGER_20_SQL = _indicator_columns(["bb_middle", "bb_upper", "bb_lower", "bb_position"])
+TREND_FACTOR_SQL = _indicator_columns(["trend"])
+BAR_SHAPE_FEATURES_SQL = _indicator_columns(
+    ["high_low_ratio", "open_close_ratio", "close_position", "price_range", "intraday_change", "intraday_pct",
+     "range_pct", "body_pct", "upper_shadow_pct", "lower_shadow_pct"]
+)
+
+
+def _ema() -> str:
+    from barflow.plans.indicator_sql import ema_sql
+
+    return ema_sql(BAR_LOAD_SQL, KEYS)
+
+
+EMA_MACD_SQL = _ema()

@@ -124,3 +124,24 @@ SELECT s.symbol, s.venue, s.lines, s.bad_lines, s.superseded_lines, coalesce(p.b
   coalesce(p.zero_volume_bars, 0) AS zero_volume_bars, coalesce(p.ohlc_conflicts, 0) AS ohlc_conflicts
 FROM per_series s LEFT JOIN per_bars p ON s.symbol = p.symbol AND s.venue = p.venue
 """
+
+
+def _feature_sql(name: str) -> str:
+    from barflow.plans.indicator_sql import feature_set_sql
+
+    return feature_set_sql(QUOTE_INGEST_SQL, KEYS, name)
+
+
+BASIC_FEATURE_SET_SQL = _feature_sql("basic")
+EXTENDED_FEATURE_SET_SQL = _feature_sql("extended")
+INTRADAY_FEATURE_SET_SQL = _feature_sql("intraday")
+NEURAL_FEATURE_SET_SQL = _feature_sql("neural")
+
+
+def _incomplete_sql() -> str:
+    from barflow.plans.indicator_sql import incomplete_rows_sql
+
+    return incomplete_rows_sql(QUOTE_INGEST_SQL, KEYS)
+
+
+INCOMPLETE_ROWS_REPORT_SQL = _incomplete_sql()

@@ -42,16 +42,25 @@ def read_quotes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(QUOTE_SCHEMA).parquet(path)
 
 
+def _char(s: Column, i: int) -> Column:
+    return F.substring(s, i, 1)
+
+
 def parse_trade_date(c: Column) -> Column:
-    """Trading day from MM/dd/yyyy, yyyy-MM-dd or 'yyyy-MM-dd HH:mm:ss+00:00'; null if impossible."""
+    """Trading day from MM/dd/yyyy, yyyy-MM-dd or 'yyyy-MM-dd HH:mm:ss+00:00'; null if impossible.
+
+    The layout is chosen by length and separator positions; the strict
+    formatter then rejects non-digits and impossible days.
+    """
     s = F.trim(c)
-    return F.coalesce(
-        F.when(s.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(s, "MM/dd/yyyy")),
-        F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd")),
-        F.when(
-            s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\+00:00$"),
-            F.to_date(F.try_to_timestamp(F.substring(s, 1, 19), F.lit("yyyy-MM-dd HH:mm:ss"))),
-        ),
+    n = F.length(s)
+    us = (n == 10) & (_char(s, 3) == "/") & (_char(s, 6) == "/")
+    iso = (n == 10) & (_char(s, 5) == "-") & (_char(s, 8) == "-")
+    stamp = (n == 25) & (_char(s, 5) == "-") & (_char(s, 8) == "-") & (_char(s, 11) == " ") & s.endswith("+00:00")
+    return (
+        F.when(us, F.try_to_date(s, "MM/dd/yyyy"))
+        .when(iso, F.try_to_date(s, "yyyy-MM-dd"))
+        .when(stamp, F.to_date(F.try_to_timestamp(F.substring(s, 1, 19), F.lit("yyyy-MM-dd HH:mm:ss"))))
     )
 
 

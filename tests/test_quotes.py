@@ -16,3 +16,20 @@ def test_series_index_matches_sql(spark, duck):
 
 def test_series_health_matches_sql(spark, duck):
     assert_same(Q.series_health_report(spark, sf_dir("odd")), duck(Q.SERIES_HEALTH_REPORT_SQL, "odd"))
+
+
+import pytest
+
+
+@pytest.mark.parametrize(
+    "name,sql",
+    [
+        ("basic_feature_set", "BASIC_FEATURE_SET_SQL"),
+        ("extended_feature_set", "EXTENDED_FEATURE_SET_SQL"),
+        ("intraday_feature_set", "INTRADAY_FEATURE_SET_SQL"),
+        ("neural_feature_set", "NEURAL_FEATURE_SET_SQL"),
+        ("incomplete_rows_report", "INCOMPLETE_ROWS_REPORT_SQL"),
+    ],
+)
+def test_feature_sets_match_sql(spark, duck, name, sql):
+    assert_same(getattr(Q, name)(spark, sf_dir()), duck(getattr(Q, sql)), digits=5)
