@@ -420,3 +420,26 @@ SELECT model_name, 'weighted avg', coalesce(sum(precision * support) / nullif(su
   coalesce(sum(recall * support) / nullif(sum(support), 0), 0), coalesce(sum(f1 * support) / nullif(sum(support), 0), 0),
   sum(support) FROM f GROUP BY model_name
 """
+
+
+def _residual_histogram_sql() -> str:
+    from barflow.plans.stats import histogram_sql
+
+    src = f"SELECT model_name, label - probability[2] AS residual FROM ({SCORED_OUTCOMES_SQL}) WHERE classes = 2"
+    return histogram_sql(src, ["model_name"], "residual", 30)
+
+
+RESIDUAL_HISTOGRAM_SQL = _residual_histogram_sql()
+
+MODEL_SCORECARD_SQL = f"""
+WITH o AS ({SCORED_OUTCOMES_SQL}),
+b AS (SELECT model_name, max(classes) AS classes, count(*) AS rows, min(bar_date) AS first_bar_date,
+        max(bar_date) AS last_bar_date, avg((predicted = label)::INT::DOUBLE) AS accuracy, avg(p_top) AS mean_p_top
+      FROM o GROUP BY model_name),
+f AS (SELECT model_name, f1 AS macro_f1 FROM ({SIGNAL_CLASS_REPORT_SQL}) WHERE row_name = 'macro avg'),
+a AS (SELECT model_name, auc FROM ({RANKING_SUMMARY_SQL})),
+l AS (SELECT model_name, log_loss FROM ({LOG_LOSS_SQL}))
+SELECT b.model_name, b.classes, b.rows, b.first_bar_date, b.last_bar_date, b.accuracy, f.macro_f1, b.mean_p_top,
+  CASE WHEN b.classes = 2 THEN a.auc END AS auc, CASE WHEN b.classes = 2 THEN l.log_loss END AS log_loss
+FROM b LEFT JOIN f USING (model_name) LEFT JOIN a USING (model_name) LEFT JOIN l USING (model_name)
+"""

@@ -76,3 +76,70 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     f = S.time_split(Q.intraday_feature_set(spark, data_dir), QUOTE_KEYS)
     scaler = fit_standardizer(f.filter(F.col("role") == "train"), INTRADAY_FEATURES)
     return scaler.transform(f).select(*QUOTE_KEYS, "trade_date", "role", *INTRADAY_FEATURES, "label")
+
+
+def _indexed(source: str, keys: list[str]) -> str:
+    k = ", ".join(keys)
+    return (
+        f"SELECT *, row_number() OVER (PARTITION BY {k} ORDER BY trade_date) - 1 AS rn, "
+        f"count(*) OVER (PARTITION BY {k}) AS n FROM ({source})"
+    )
+
+
+def _time_split_sql() -> str:
+    return f"""
+SELECT symbol, trade_date, rn, CASE WHEN rn < floor(n * 0.8) THEN 'train' ELSE 'test' END AS role
+FROM ({_indexed(B.BAR_LOAD_SQL, BAR_KEYS)})
+"""
+
+
+def _forward_chaining_sql() -> str:
+    ix = _indexed(Q.BASIC_FEATURE_SET_SQL, QUOTE_KEYS)
+    return f"""
+WITH ix AS ({ix}), f AS (SELECT *, n // 6 AS s FROM ix WHERE n // 6 > 0)
+SELECT symbol, venue, trade_date, CAST(k.fold AS INTEGER) AS fold,
+  CASE WHEN rn >= n - (5 - k.fold) * s THEN 'test' ELSE 'train' END AS role
+FROM f, range(0, 5) k(fold) WHERE rn < n - (4 - k.fold) * s
+"""
+
+
+def _walk_forward_sql(train_window: int | None, first: int, test: int) -> str:
+    ix = _indexed(Q.EXTENDED_FEATURE_SET_SQL, QUOTE_KEYS)
+    start = "i - " + str(train_window) if train_window is not None else "0"
+    return f"""
+WITH ix AS ({ix}),
+g AS (SELECT *, {first} + j.j * {test} AS i, j.j AS fold FROM ix, range(0, 100000) j(j)
+      WHERE {first} + j.j * {test} + {test} <= n)
+SELECT symbol, venue, trade_date, CAST(fold AS INTEGER) AS fold,
+  CASE WHEN rn >= i THEN 'test' ELSE 'train' END AS role
+FROM g WHERE rn >= {start} AND rn < i + {test}
+"""
+
+
+TIME_SPLIT_SQL = _time_split_sql()
+EXPANDING_WINDOW_FOLDS_SQL = _forward_chaining_sql()
+ROLLING_FOLDS_SQL = _walk_forward_sql(252, 252, 63)
+EXPANDING_FOLDS_SQL = _walk_forward_sql(None, 500, 100)
+
+CLASS_WEIGHTS_SQL = f"""
+WITH t AS (SELECT * FROM ({_indexed(Q.BASIC_FEATURE_SET_SQL, QUOTE_KEYS)}) WHERE rn < floor(n * 0.8)),
+c AS (SELECT label, count(*) AS rows FROM t GROUP BY label)
+SELECT label, rows, (SELECT count(*) FROM t) / ((SELECT count(*) FROM c) * rows) AS weight FROM c
+"""
+
+
+def _standardize_sql() -> str:
+    ix = _indexed(Q.INTRADAY_FEATURE_SET_SQL, QUOTE_KEYS)
+    feats = INTRADAY_FEATURES
+    stats = ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in feats)
+    scaled = ", ".join(
+        f"(CAST({c} AS DOUBLE) - m_{c}) / CASE WHEN s_{c} > 0 THEN s_{c} ELSE 1 END AS {c}" for c in feats
+    )
+    return f"""
+WITH ix AS (SELECT *, CASE WHEN rn < floor(n * 0.8) THEN 'train' ELSE 'test' END AS role FROM ({ix})),
+st AS (SELECT {stats} FROM ix WHERE role = 'train')
+SELECT symbol, venue, trade_date, role, {scaled}, label FROM ix, st
+"""
+
+
+STANDARDIZE_FEATURES_SQL = _standardize_sql()
