@@ -129,24 +129,70 @@ def day_groups(lines: DataFrame) -> DataFrame:
     )
 
 
-def clean_bars_from_lines(lines: DataFrame) -> DataFrame:
-    groups = day_groups(lines.filter(F.col("day_ok")))
-    return groups.filter(F.col("cur.numbers_ok")).select(
-        "symbol",
+def _text_order() -> Column:
+    """The delivery order over the raw line alone (largest wins).
+
+    It ranks lines exactly as ``_delivery_order`` does: the parsed numbers that
+    follow the texts there are functions of those texts and never break a tie.
+    """
+    return F.struct(
+        F.col("loaded_at").alias("loaded_at"),
+        F.col("source_file").alias("source_file"),
+        F.col("close_last").isNotNull().alias("has_close_text"),
+        F.col("close_last").alias("close_last"),
+        F.col("volume").alias("volume"),
+        F.col("open").alias("open"),
+        F.col("high").alias("high"),
+        F.col("low").alias("low"),
+    )
+
+
+def current_lines(raw: DataFrame) -> DataFrame:
+    """The current raw line of every (symbol, venue, trade_date) whose day parses.
+
+    Only the key is parsed before the shuffle; repeated and superseded lines
+    collapse in the map-side partial aggregation, and the numbers of the
+    winners alone are parsed afterwards.
+    """
+    keyed = raw.select(
+        F.upper(F.trim("symbol")).alias("symbol"),
         "venue",
-        "trade_date",
-        F.col("cur.open").alias("open"),
-        F.col("cur.high").alias("high"),
-        F.col("cur.low").alias("low"),
-        F.col("cur.close").alias("close"),
-        F.col("cur.volume").alias("volume"),
-        F.col("cur.loaded_at").alias("loaded_at"),
+        parse_trade_date(F.col("quote_date")).alias("trade_date"),
+        "loaded_at",
+        "source_file",
+        "close_last",
+        "volume",
+        "open",
+        "high",
+        "low",
+    )
+    return keyed.filter(F.col("trade_date").isNotNull()).groupBy(*SERIES_KEYS, "trade_date").agg(
+        F.max(_text_order()).alias("cur")
     )
 
 
 def clean_quotes(raw: DataFrame) -> DataFrame:
-    """One clean bar per (symbol, venue, trade_date) from raw quote lines."""
-    return clean_bars_from_lines(parse_lines(raw))
+    """One clean bar per (symbol, venue, trade_date) from raw quote lines.
+
+    A day keeps its bar only when all five numbers of its current line parse.
+    """
+    bars = current_lines(raw).select(
+        *SERIES_KEYS,
+        "trade_date",
+        parse_decimal("cur.open").alias("open"),
+        parse_decimal("cur.high").alias("high"),
+        parse_decimal("cur.low").alias("low"),
+        parse_decimal("cur.close_last").alias("close"),
+        parse_whole("cur.volume").alias("volume"),
+        F.col("cur.loaded_at").alias("loaded_at"),
+    )
+    return bars.filter(
+        F.col("open").isNotNull()
+        & F.col("high").isNotNull()
+        & F.col("low").isNotNull()
+        & F.col("close").isNotNull()
+        & F.col("volume").isNotNull()
+    )
 
 
 def ingest_quotes(spark: SparkSession, path: str) -> DataFrame:
