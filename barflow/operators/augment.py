@@ -19,6 +19,7 @@ from barflow.functions.draws import normal, uniform
 from barflow.operators.indicators import with_indicators
 from barflow.operators.ranking import dense_positions, seeded_order
 from barflow.operators.series import index_series
+from barflow.session import staged
 
 PRICES = ["open", "high", "low", "close", "adj_close"]
 VALUES = PRICES + ["volume"]
@@ -193,7 +194,10 @@ def augment(bars: DataFrame, target: int = 2000, method: str = "mixed", seed: in
     date; ``row_id`` is a seeded random permutation of all output rows.
     """
     _check(method, seed)
-    indexed, stats = prepare(bars)
+    indexed, _ = prepare(bars)
+    # every generator joins back to the indexed bars: compute them once
+    indexed = staged(indexed, "augment-bars")
+    stats = series_stats(indexed)
     m = F.lit(target) - F.col("n")
     eligible = stats.filter((m > 0) & (F.col("n") >= 21))
     parts = []
@@ -208,5 +212,7 @@ def augment(bars: DataFrame, target: int = 2000, method: str = "mixed", seed: in
     for p in parts:
         out = out.unionByName(p)
     ident = ["symbol", "origin", "row_id"]
+    # the permutation reads the rows twice (range statistics, then ranks)
+    out = staged(out, "augment-rows")
     shuffled = dense_positions(out.withColumn("_h", seeded_order(seed, ident)), [], "_h", "_pos", tiebreak=ident)
     return shuffled.select("symbol", F.col("_pos").alias("row_id"), "trade_date", *VALUES, "origin")

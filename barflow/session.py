@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,3 +34,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the checkpoint root and read it back.
+
+    A plan that uses the same intermediate rows in many branches would
+    otherwise recompute them (scan, shuffle, windows) once per branch; the
+    written table also cuts the lineage, so a lost executor re-reads it rather
+    than replaying the whole plan.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
