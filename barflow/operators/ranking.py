@@ -98,3 +98,27 @@ def with_group_count(df: DataFrame, group: list[str], out: str = "n") -> DataFra
 def seeded_order(seed: int, cols: list[str]) -> Column:
     """A repeatable pseudo-random 52-bit sort key per row, exact as a double."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]), 12)
+
+
+_ROW_BITS = 33
+
+
+def sorted_positions(df: DataFrame, order: list[str], out: str = "position") -> DataFrame:
+    """0-based position of each row in the whole frame sorted by ``order`` (any sortable columns).
+
+    A range-partitioned sort spreads the rows over many tasks; each row's id
+    carries its partition and its place inside it. The row count of every
+    partition (one row per partition, so bounded by the partition count, not
+    by the data) is prefix-summed into offsets that are broadcast back.
+    Positions of rows with equal keys are in an unspecified order among them.
+    """
+    ids = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    part = F.shiftright(F.col("_id"), _ROW_BITS)
+    ids = ids.withColumn("_part", part)
+    counts = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    # one row per partition of the sort: a table bounded by the partition count
+    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(w), F.lit(0)).alias("_offset"))
+    local = F.col("_id") - F.shiftleft(F.col("_part"), _ROW_BITS)
+    out_df = ids.join(F.broadcast(offsets), "_part")
+    return out_df.withColumn(out, (F.col("_offset") + local).cast("long")).drop("_id", "_part", "_offset")
