@@ -2,10 +2,12 @@
 
 A window ``partitionBy(group).orderBy(x)`` sends a whole group to one task;
 when one model or class holds a third of all rows that task is the job. Here
-each group is cut into value-range buckets sized by the group's row count:
-bucket totals (a small table) are prefix-summed by a window, the offsets are
-joined back, and the running total inside each bucket finishes the work.
-Every step is a grouped aggregate or a window over a bounded partition.
+each group is cut into value-range buckets sized by the group's row count,
+and each of those again over its own value range, sized by its own count, so
+that values bunched in a narrow band still spread over many buckets. Bucket
+totals (a small table) are prefix-summed by a window, the offsets are joined
+back, and the running total inside each bucket finishes the work. Every step
+is a grouped aggregate or a window over a bounded partition.
 """
 
 from __future__ import annotations
@@ -55,7 +57,17 @@ def running_totals(
     )
     value_cols = {f"_v_{name}": (F.col(e) if isinstance(e, str) else e).cast("double") for name, e in sums.items()}
     rows = df.withColumns(value_cols).join(stats, on=group, how="inner")
-    rows = rows.withColumn("_b", _bucket(key, F.col("_lo"), F.col("_hi"), F.col("_nb").cast("double")))
+    rows = rows.withColumn("_b1", _bucket(key, F.col("_lo"), F.col("_hi"), F.col("_nb").cast("double")))
+    fine = rows.groupBy(*group, "_b1").agg(
+        F.min(key).alias("_lo2"), F.max(key).alias("_hi2"), F.count(F.lit(1)).alias("_n2")
+    )
+    fine = fine.withColumn(
+        "_nb2", F.least(F.greatest(F.ceil(F.col("_n2") / F.lit(rows_per_bucket)), F.lit(1)), F.lit(MAX_BUCKETS))
+    ).drop("_n2")
+    rows = rows.join(fine, on=[*group, "_b1"], how="inner")
+    # (first-level bucket, second-level bucket) as one number, increasing with the value
+    b2 = _bucket(key, F.col("_lo2"), F.col("_hi2"), F.col("_nb2").cast("double"))
+    rows = rows.withColumn("_b", F.col("_b1") * F.lit(MAX_BUCKETS) + b2)
     totals = rows.groupBy(*group, "_b").agg(*[F.sum(c).alias(f"_t{c}") for c in value_cols])
     w_small = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -68,7 +80,7 @@ def running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     out = rows.withColumns({name: F.col(f"_o_v_{name}") + F.sum(f"_v_{name}").over(w_in) for name in sums})
-    drop = ["_lo", "_hi", "_n", "_nb", "_b"] + list(value_cols) + [f"_o{c}" for c in value_cols]
+    drop = ["_lo", "_hi", "_n", "_nb", "_b1", "_lo2", "_hi2", "_nb2", "_b"] + list(value_cols) + [f"_o{c}" for c in value_cols]
     return out.drop(*drop)
 
 

@@ -44,3 +44,13 @@ def test_running_totals_descending(spark):
         for r in sorted((r for r in rows if r[0] == g), key=lambda r: (-r[3], r[2])):
             total += r[4]
             assert abs(got[r[2]] - total) < 1e-9
+
+
+def test_bunched_values_spread_over_buckets(spark):
+    # made-up scores: almost all inside a band a millionth wide, two far outliers
+    rows = [(i, 0.5 + i * 1e-10) for i in range(2000)] + [(2000, -1000.0), (2001, 1000.0)]
+    df = spark.createDataFrame(rows, "i int, x double")
+    out = dense_positions(df, [], "x", "pos", rows_per_bucket=100)
+    got = {r["i"]: r["pos"] for r in out.collect()}
+    expect = {r[0]: k for k, r in enumerate(sorted(rows, key=lambda r: r[1]))}
+    assert got == expect
