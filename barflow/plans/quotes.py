@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from barflow.operators.features import FEATURE_SETS, feature_set, incomplete_rows
+from barflow.operators.features import feature_set, incomplete_rows
 from barflow.operators.series import index_series
 from barflow.session import table_path
 from barflow.sources.quotes import ingest_quotes, read_quotes, series_health
