@@ -1,8 +1,8 @@
 """Near-duplicate documents by b-bit MinHash over word shingles.
 
-Every document's set of word shingles is reduced to 256 minima. Groups of
-minima form band keys; documents that share a band key become candidates. The
-two low bits of each minimum are packed into eight longs, and the share of
+Every document's set of word shingles is reduced to 512 minima. Groups of the
+first 256 form band keys; documents that share a band key become candidates. The
+two low bits of each minimum are packed into sixteen longs, and the share of
 equal slots, corrected for slots that agree by chance, estimates a pair's
 similarity by counting bits. Pairs whose estimate may reach the threshold are
 confirmed on the full sets.
@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 from barflow.session import staged
 
-MINIMA = 256
+MINIMA = 512
+#: The first minima, which band keys are made of; the others sharpen estimates.
+BANDED = 256
 SLOTS_PER_LONG = 32
 #: Share of similar pairs that may share no band.
 MISS = 1e-5
@@ -43,7 +45,7 @@ _BASE = 0x9E3779B97F4A7C15
 
 def rows_per_band(similarity: float) -> int:
     """The most minima a band may join so that a pair at the threshold shares a band with probability 1 - MISS."""
-    fits = [r for r in range(1, 17) if (1 - similarity**r) ** (MINIMA // r) <= MISS]
+    fits = [r for r in range(1, 17) if (1 - similarity**r) ** (BANDED // r) <= MISS]
     return max(fits, default=1)
 
 
@@ -99,7 +101,7 @@ def signatures(hashes: np.ndarray, sizes: np.ndarray, rows: int) -> tuple[np.nda
         np.multiply(hashes, m, out=buffer)
         minima[k] = np.minimum.reduceat(buffer, starts)
     minima >>= np.uint64(24)
-    bands = MINIMA // rows
+    bands = BANDED // rows
     keys = np.zeros((len(sizes), bands), np.uint64)
     for b in range(bands):
         key = np.full(len(sizes), b, np.uint64)
@@ -119,7 +121,7 @@ def _lists(flat: np.ndarray, lengths: np.ndarray) -> pa.Array:
 def _sketch_chunk(ids: pa.Array, texts: list[bytes], words: int, rows: int) -> pa.RecordBatch:
     hashes, sizes = shingle_hashes(texts, words)
     full = sizes > 0
-    bands, packed = MINIMA // rows, MINIMA // SLOTS_PER_LONG
+    bands, packed = BANDED // rows, MINIMA // SLOTS_PER_LONG
     keys = np.zeros((0, bands), np.uint64)
     bits = np.zeros((0, packed), np.uint64)
     high = low = np.zeros(len(texts), np.uint64)
@@ -238,7 +240,7 @@ def apart_pairs(members: DataFrame, roots: DataFrame, found: DataFrame, similari
     mixed = staged(rooted.join(main.select("key", "main"), "key").join(found.select("node", "bits", "bands"), "node"), "apart")
     x = mixed.where("root <> main").select("key", *[F.col(c).alias(f"x_{c}") for c in ("node", "root", "bits", "bands")])
     y = mixed.select(F.col("key").alias("y_key"), "main", *[F.col(c).alias(f"y_{c}") for c in ("node", "root", "bits", "bands")])
-    first = F.expr("coalesce(" + ", ".join(f"if(x_bands[{i}] = y_bands[{i}], x_bands[{i}], null)" for i in range(MINIMA // rows_per_band(similarity))) + ")")
+    first = F.expr("coalesce(" + ", ".join(f"if(x_bands[{i}] = y_bands[{i}], x_bands[{i}], null)" for i in range(BANDED // rows_per_band(similarity))) + ")")
     near = estimate("x_bits", "y_bits") >= least_estimate(similarity)
     once = (F.col("y_root") == F.col("main")) | (F.col("x_node") < F.col("y_node"))
     pair = x.join(y, (F.col("key") == F.col("y_key")) & (F.col("x_root") != F.col("y_root")) & once & near & (first == F.col("key")))
