@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.linear_text import accepted, rated, sampled, vectors
+from barflow.session import staged
 
 #: About how many labelled rows of each class a fit takes at most.
 FIT_ROWS = 3_000
@@ -18,7 +19,7 @@ BUCKETS = 1 << BUCKET_BITS
 #: An n-gram must occur in so many of the labelled texts to count.
 LEAST_TEXTS = 4
 #: N-grams whose log-count ratio is nearer to zero tell nothing and are left out.
-LEAST_RATIO = 0.7
+LEAST_RATIO = 1.5
 _FACTORS = np.random.default_rng(20240301).integers(0, 2**63, max(SIZES) + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -53,22 +54,21 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def fit(rows: list[np.ndarray], toxic: np.ndarray, passes: int = 100, rate: float = 0.05, decay: float = 1e-3) -> Model:
-    """Logistic regression on n-gram presence times its log-count ratio; ``rows`` are distinct buckets of each text."""
+def log_count_ratios(in_toxic: np.ndarray, in_clean: np.ndarray, toxic: int, clean: int) -> np.ndarray:
+    """Naive Bayes log-count ratio of every bucket from the numbers of texts that hold it; 0 for those that tell nothing."""
+    ratio = np.log((in_toxic + 1) / (toxic + 2) / ((in_clean + 1) / (clean + 2))).astype(np.float32)
+    ratio[(np.abs(ratio) < LEAST_RATIO) | (in_toxic + in_clean < LEAST_TEXTS)] = 0
+    return ratio
+
+
+def fit(rows: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, passes: int = 100, rate: float = 0.05, decay: float = 1e-3) -> Model:
+    """Logistic regression on n-gram presence times its log-count ratio; ``rows`` are distinct telling buckets of each text."""
     toxic = np.asarray(toxic, float)
-    lengths = np.array([len(r) for r in rows])
-    flat, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), lengths)
-    p = np.bincount(flat, toxic[owner], minlength=BUCKETS)
-    q = np.bincount(flat, 1 - toxic[owner], minlength=BUCKETS)
-    known = p + q >= LEAST_TEXTS
-    share = lambda c, n: (c + 1) / (n + 2)
-    ratio = np.where(known, np.log(share(p, toxic.sum()) / share(q, (1 - toxic).sum())), 0).astype(np.float32)
-    ratio[np.abs(ratio) < LEAST_RATIO] = 0
+    flat, owner = np.concatenate(rows), np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
     used = np.flatnonzero(ratio)
-    place = np.full(BUCKETS, -1, np.int32)
+    place = np.zeros(BUCKETS, np.int32)
     place[used] = np.arange(len(used))
-    keep = place[flat] >= 0
-    flat, owner = place[flat[keep]], owner[keep]
+    flat = place[flat]
     scale = ratio[used][flat]
     w, bias = np.zeros(len(used)), 0.0
     m, v = np.zeros(len(used) + 1), np.zeros(len(used) + 1)
@@ -88,17 +88,26 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Fit on about ``rows`` labelled documents of each class.
 
     ``labels`` holds ids and 0 or 1; an id with several labels counts as toxic if
-    one says so. Only the n-gram buckets of these texts reach the driver. None
-    where a class has no text.
+    one says so. Spark counts the texts that hold each n-gram bucket; only these
+    counts and the telling buckets of each text reach the driver. None where a
+    class has no text.
     """
-    known = labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).alias("toxic_label"))
+    known = labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).cast("int").alias("toxic_label"))
     chosen = sampled(known.where("toxic_label = 1"), id_col, rows).unionByName(sampled(known.where("toxic_label = 0"), id_col, rows))
     texts = docs.where(F.length(text_col) > 0).select(id_col, text_col).join(F.broadcast(chosen), id_col)
-    found = vectors(texts.select("toxic_label", text_col), text_col, lambda t: np.unique(ngram_buckets(t)), "int").toArrow()
-    toxic = found["toxic_label"].to_numpy()
-    if len(set(toxic)) < 2:
+    texts = staged(texts.select("toxic_label", text_col), "labelled")
+    sizes = dict(texts.groupBy("toxic_label").count().collect())
+    if len(sizes) < 2:
         return None
-    return fit([v.values.to_numpy() for v in found["vector"]], toxic)
+    held = vectors(texts, text_col, lambda t: np.unique(ngram_buckets(t)), "int").select("toxic_label", F.explode("vector").alias("bucket"))
+    counts = held.groupBy("bucket").agg(F.sum("toxic_label").alias("toxic"), F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TEXTS).toArrow()
+    in_toxic, in_clean = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    in_toxic[counts["bucket"]] = counts["toxic"]
+    in_clean[counts["bucket"]] = counts["texts"].to_numpy() - counts["toxic"].to_numpy()
+    ratio = log_count_ratios(in_toxic, in_clean, sizes[1], sizes[0])
+    telling = ratio != 0
+    found = vectors(texts, text_col, lambda t: (lambda b: np.unique(b[telling[b]]))(ngram_buckets(t)), "int").toArrow()
+    return fit([v.values.to_numpy() for v in found["vector"]], found["toxic_label"].to_numpy(), ratio)
 
 
 def toxicity_scores(docs: DataFrame, model: Model | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
