@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barflow.session import staged
+
 ROWS_PER_BUCKET = 200_000
 MAX_BUCKETS = 1_000_000
 
@@ -124,7 +126,8 @@ def sorted_positions(df: DataFrame, order: list[str], out: str = "position") ->
     by the data) is prefix-summed into offsets that are broadcast back.
     Positions of rows with equal keys are in an unspecified order among them.
     """
-    ids = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    # Written once: range bounds come from samples, so a second run of the sort could number rows differently.
+    ids = staged(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()), "positions")
     part = F.shiftright(F.col("_id"), _ROW_BITS)
     ids = ids.withColumn("_part", part)
     counts = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))

@@ -20,7 +20,7 @@ from barflow.functions.columns import class_name
 from barflow.operators.indicators import with_indicators
 from barflow.session import scratch_path
 from barflow.sources.quotes import QUOTE_SCHEMA, parse_lines
-from barflow.streaming.upsert import merge_into, replace_buckets
+from barflow.streaming.upsert import merge_into, replace_touched
 
 SERIES = ["symbol", "venue"]
 DAY_KEY = ["symbol", "venue", "trade_date"]
@@ -90,7 +90,8 @@ def process_batch(paths: QuoteStreamPaths, buckets: int, with_labels: bool):
         touched, merged = merge_into(_batch_groups(lines), paths.current, SERIES, buckets, _combine)
         if with_labels and merged is not None:
             labelled = labels_of(bars_of(merged)).withColumn("bucket", F.pmod(F.xxhash64("symbol", "venue"), F.lit(buckets)).cast("int"))
-            replace_buckets(labelled, paths.labels)
+            # a correction can take the last bar of a bucket, whose labels must go too
+            replace_touched(labelled, merged, "symbol", paths.labels)
         lines.unpersist()
 
     return run
@@ -134,4 +135,4 @@ def label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the quote lines, keeping next-day labels of every series current."""
     paths = QuoteStreamPaths(scratch_path(spark, "label-stream"))
     run_quote_stream(spark, data_dir, paths, with_labels=True, file_glob="quote_history.parquet")
-    return spark.read.parquet(paths.labels).drop("bucket")
+    return spark.read.parquet(paths.labels).filter(F.col("symbol").isNotNull()).drop("bucket")

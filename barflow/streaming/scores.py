@@ -14,7 +14,7 @@ from barflow.plans.bars import bars as load_bars
 from barflow.plans.signals import outcomes_from
 from barflow.session import scratch_path
 from barflow.sources.scores import SCORE_KEYS, SCORE_SCHEMA
-from barflow.streaming.upsert import merge_into, replace_buckets
+from barflow.streaming.upsert import merge_into, replace_touched
 
 
 def _combine(df: DataFrame) -> DataFrame:
@@ -34,9 +34,8 @@ def run_score_stream(
             return
         paired = outcomes_from(merged.drop("bucket"), bars).drop("close")
         paired = paired.withColumn("bucket", F.pmod(F.xxhash64(*SCORE_KEYS), F.lit(buckets)).cast("int"))
-        empty = merged.select("bucket").distinct()
         # buckets whose scores all lost their outcome must still be replaced
-        replace_buckets(paired.unionByName(_placeholders(empty, paired), allowMissingColumns=True), outcomes)
+        replace_touched(paired, merged, "model_name", outcomes)
 
     reader = spark.readStream.schema(SCORE_SCHEMA).option("maxFilesPerTrigger", 1)
     if file_glob:
@@ -46,10 +45,6 @@ def run_score_stream(
     q.awaitTermination()
 
 
-def _placeholders(buckets: DataFrame, paired: DataFrame) -> DataFrame:
-    return buckets.join(paired.select("bucket").distinct(), "bucket", "left_anti").withColumn("model_name", F.lit(None).cast("string"))
-
-
 def score_outcome_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the scores, keeping them paired with outcomes; rows once caught up."""
     root = scratch_path(spark, "score-stream")

@@ -25,7 +25,9 @@ def bucket_of(cols: list[str], buckets: int):
 def read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
     try:
         return spark.read.parquet(path).filter(F.col("bucket").isin(buckets))
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -58,3 +60,9 @@ def merge_into(
 def replace_buckets(rows: DataFrame, path: str) -> None:
     """Overwrite the partitions of ``rows``' buckets in the table at ``path``."""
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+
+
+def replace_touched(rows: DataFrame, touched: DataFrame, key: str, path: str) -> None:
+    """Replace all buckets of ``touched``; one left without rows gets a single row whose ``key`` is null."""
+    empty = touched.select("bucket").distinct().join(rows.select("bucket").distinct(), "bucket", "left_anti")
+    replace_buckets(rows.unionByName(empty.withColumn(key, F.lit(None).cast("string")), allowMissingColumns=True), path)

@@ -54,3 +54,14 @@ def test_bunched_values_spread_over_buckets(spark):
     got = {r["i"]: r["pos"] for r in out.collect()}
     expect = {r[0]: k for k, r in enumerate(sorted(rows, key=lambda r: r[1]))}
     assert got == expect
+
+
+def test_sorted_positions_keep_every_row_of_a_large_table(spark):
+    from pyspark.sql import functions as F
+
+    from barflow.operators.ranking import sorted_positions
+
+    n = 3_000_000
+    rows = spark.range(n).select(F.xxhash64("id").alias("x"))
+    got = sorted_positions(rows, ["x"]).agg(F.count("*"), F.countDistinct("position"), F.min("position"), F.max("position")).first()
+    assert tuple(got) == (n, n, 0, n - 1)
