@@ -68,7 +68,7 @@ def _scaled(x: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray
 
 def risk(z_good: np.ndarray, z_mixed: np.ndarray, prior: float) -> tuple[float, float]:
     """Risk of the positives, and the unlabelled risk less what the positives among them add."""
-    loss = lambda z: np.logaddexp(0, -z)
+    loss = lambda z: np.logaddexp(0, -z)
     return prior * loss(z_good).mean(), loss(-z_mixed).mean() - prior * loss(-z_good).mean()
 
 

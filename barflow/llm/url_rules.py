@@ -59,7 +59,7 @@ class GlobAutomaton:
         self.start = np.zeros(words, np.uint64)
         self.final = np.zeros(words, np.uint64)
         self.ends = ends
-        bit = lambda k: (k // 64, np.uint64(1 << (k % 64)))
+        bit = lambda k: (k // 64, np.uint64(1 << (k % 64)))
         for k, (byte, stay) in enumerate(signs):
             word, one = bit(k)
             if byte is not None:
