@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from barflow.functions.columns import safe_div
 from barflow.functions.draws import normal, uniform
 from barflow.operators.indicators import with_indicators
-from barflow.operators.ranking import dense_positions, seeded_order
+from barflow.operators.ranking import seeded_order, sorted_positions
 from barflow.operators.series import index_series
 from barflow.session import staged
 
@@ -212,7 +212,7 @@ def augment(bars: DataFrame, target: int = 2000, method: str = "mixed", seed: in
     for p in parts:
         out = out.unionByName(p)
     ident = ["symbol", "origin", "row_id"]
-    # the permutation reads the rows twice (range statistics, then ranks)
+    # the permutation reads the rows twice (range bounds, then the sort)
     out = staged(out, "augment-rows")
-    shuffled = dense_positions(out.withColumn("_h", seeded_order(seed, ident)), [], "_h", "_pos", tiebreak=ident)
+    shuffled = sorted_positions(out.withColumn("_h", seeded_order(seed, ident)), ["_h", *ident], "_pos")
     return shuffled.select("symbol", F.col("_pos").alias("row_id"), "trade_date", *VALUES, "origin")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from barflow.functions.columns import class_name, safe_div
 from barflow.functions.stats import normal_quantile
 from barflow.operators.ranking import running_totals
+from barflow.session import staged
 
 CONFIDENCE_THRESHOLDS = [0.5, 0.6, 0.7]
 # Upper edges of the ten calibration bins (the last bin is open above).
@@ -284,28 +285,44 @@ def ranking(df: DataFrame) -> DataFrame:
     )
 
 
-def auc_binned(df: DataFrame, bins: int = 2000) -> DataFrame:
-    """ROC area from a fixed histogram of scores in [0, 1]: one aggregation, no sort.
+def auc_binned(df: DataFrame, bins: int = 2000, tolerance: float = 0.001) -> DataFrame:
+    """ROC area from histograms of scores, off by at most ``tolerance`` / 2; no sort of the rows.
 
-    Within a bin every positive-negative pair counts half, so the error is at
-    most the share of pairs that share a bin, which is below 1/bins for
-    scores spread over the range; 2000 bins bound it well under 0.001 unless
-    scores crowd into one narrow band.
+    Within a bin every positive-negative pair counts half. That is exact if the
+    bin holds one score value, and otherwise off by at most half of its pairs.
+    Bins with several values and more than ``tolerance`` of a model's negatives,
+    of which there are fewer than 1 / ``tolerance``, are cut again over their own
+    range until none is left. Scores spread over [0, 1] need one pass.
     """
-    s = up_scores(df).filter(F.col("p").isNotNull())
-    b = F.least(F.greatest(F.floor(F.col("p") * bins), F.lit(0)), F.lit(bins - 1))
-    hist = s.groupBy("model_name", b.alias("b"), F.col("p").alias("p")).agg(
-        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")
-    )
-    per_bin = hist.groupBy("model_name", "b").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    w = Window.partitionBy("model_name").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    level = up_scores(df).filter(F.col("p").isNotNull() & ~F.isnan("p")).select(
+        "model_name", "p", (F.col("label") == 1).cast("long").alias("pos"), (F.col("label") == 0).cast("long").alias("neg"),
+        F.lit(0.0).alias("low"), F.lit(1.0).alias("high"),
+    )
+    place = F.floor((F.col("p") - F.col("low")) / (F.col("high") - F.col("low")) * bins)
+    totals, done = None, None
+    while True:
+        level = level.withColumn("bin", F.least(F.greatest(place, F.lit(0)), F.lit(bins - 1)))
+        counted = level.groupBy("model_name", "low", "bin").agg(
+            F.min("p").alias("first"), F.max("p").alias("last"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
+        )
+        counted = staged(counted, "score-bins")
+        if totals is None:
+            totals = counted.groupBy("model_name").agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
+        crowded = (F.col("last") > F.col("first")) & (F.col("pos") > 0) & (F.col("neg") > tolerance * F.col("negatives"))
+        marked = counted.join(F.broadcast(totals), "model_name").withColumn("crowded", crowded)
+        fine = marked.where("not crowded").select("model_name", "first", "pos", "neg")
+        done = fine if done is None else done.unionByName(fine)
+        again = marked.where("crowded").select("model_name", "low", "bin", "first", "last")
+        if again.isEmpty():
+            break
+        level = level.join(F.broadcast(again), ["model_name", "low", "bin"]).select(
+            "model_name", "p", "pos", "neg", F.col("first").alias("low"), F.col("last").alias("high")
+        )
+    w = Window.partitionBy("model_name").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     neg_below = F.coalesce(F.sum("neg").over(w), F.lit(0))
-    scored = per_bin.withColumn("pairs", F.col("pos") * (neg_below + F.col("neg") / F.lit(2.0)))
-    out = scored.groupBy("model_name").agg(
-        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum("pairs").alias("pairs")
-    )
+    scored = done.withColumn("pairs", F.col("pos") * (neg_below + F.col("neg") / F.lit(2.0)))
     P, N = F.col("positives"), F.col("negatives")
-    return out.select(
+    return scored.groupBy("model_name").agg(F.sum("pairs").alias("pairs")).join(totals, "model_name").select(
         "model_name",
         (P + N).alias("rows"),
         P.alias("positives"),

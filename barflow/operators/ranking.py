@@ -58,7 +58,8 @@ def running_totals(
         "_nb", F.least(F.greatest(F.ceil(F.col("_n") / F.lit(rows_per_bucket)), F.lit(1)), F.lit(MAX_BUCKETS))
     )
     value_cols = {f"_v_{name}": (F.col(e) if isinstance(e, str) else e).cast("double") for name, e in sums.items()}
-    rows = df.withColumns(value_cols).join(stats, on=group, how="inner")
+    # one row per group; groups are models or classes, of which there are few
+    rows = df.withColumns(value_cols).join(F.broadcast(stats), on=group, how="inner")
     rows = rows.withColumn("_b1", _bucket(key, F.col("_lo"), F.col("_hi"), F.col("_nb").cast("double")))
     fine = rows.groupBy(*group, "_b1").agg(
         F.min(key).alias("_lo2"), F.max(key).alias("_hi2"), F.count(F.lit(1)).alias("_n2")
@@ -100,15 +101,6 @@ def dense_positions(
     return res.withColumn(out, (F.col("_cnt") - 1).cast("long")).drop("_one", "_cnt")
 
 
-def with_group_count(df: DataFrame, group: list[str], out: str = "n") -> DataFrame:
-    """Attach each group's row count via a grouped count joined back on the group key."""
-    if not group:
-        counted = with_group_count(df.withColumn("_all", F.lit(0)), ["_all"], out)
-        return counted.drop("_all")
-    counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias(out))
-    return df.join(counts, on=group, how="inner")
-
-
 def seeded_order(seed: int, cols: list[str]) -> Column:
     """A repeatable pseudo-random 52-bit sort key per row, exact as a double."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]), 12)

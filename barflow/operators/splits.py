@@ -2,22 +2,25 @@
 
 Time splits cut each series by position. Random splits rank rows by a seeded
 hash of their identity, so roles depend only on the seed and the rows, never
-on partitioning or arrival order; exact test sizes come from distributed
-ranks (``ranking.dense_positions``), not from sampling.
+on partitioning or arrival order, and test sizes are exact.
+
+Functions named ``*_roles`` take series already numbered by ``index_series``, so
+that several splits can share one stored, numbered table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.operators.ranking import dense_positions, seeded_order, with_group_count
+from barflow.operators.ranking import seeded_order, sorted_positions
 from barflow.operators.series import index_series
 
 
-def time_split(df: DataFrame, keys: list[str], train: float = 0.8, validation: float = 0.0) -> DataFrame:
+def time_roles(ix: DataFrame, train: float = 0.8, validation: float = 0.0) -> DataFrame:
     """Earliest floor(n*train) rows of each series train, the rest test; optional validation tail."""
-    ix = index_series(df, keys)
     t = F.floor(F.col("n") * F.lit(train))
     role = F.when(F.col("rn") >= t, F.lit("test"))
     if validation > 0:
@@ -25,45 +28,79 @@ def time_split(df: DataFrame, keys: list[str], train: float = 0.8, validation: f
     return ix.withColumn("role", role.otherwise(F.lit("train")))
 
 
+def time_split(df: DataFrame, keys: list[str], train: float = 0.8, validation: float = 0.0) -> DataFrame:
+    """``time_roles`` of series in ``trade_date`` order."""
+    return time_roles(index_series(df, keys), train, validation)
+
+
+def largest_remainder(counts: dict, share: float) -> dict:
+    """ceil(share * N) rows dealt to classes in proportion to their counts, ties to the smaller class."""
+    total = sum(counts.values())
+    wanted = math.ceil(share * total)
+    quotas = {c: wanted * n // total for c, n in counts.items()}
+    by_remainder = sorted(counts, key=lambda c: (-(wanted * counts[c] % total), c is not None, c))
+    for c in by_remainder[: wanted - sum(quotas.values())]:
+        quotas[c] += 1
+    return quotas
+
+
+def _held_out(df: DataFrame, identity: list[str], stratum: Column, share: float, seed: int) -> Column:
+    """Whether a row is among those of its stratum with the smallest seeded draws, as many as its quota.
+
+    A histogram over the draws' first 16 bits finds the slice where each stratum's
+    quota ends, and only that slice is ranked. What comes back is one limit per
+    stratum, so the split itself is an expression without a join or shuffle.
+    """
+    ids = [F.col(c) for c in identity]
+    draw, second = F.xxhash64(F.lit(seed), *ids), F.xxhash64(*ids, F.lit(seed))
+    rows = df.select(stratum.alias("stratum"), draw.alias("draw"), second.alias("second")).withColumn("slice", F.shiftright("draw", 48))
+    slices = rows.groupBy("stratum", "slice").agg(F.count(F.lit(1)).alias("n")).persist()
+    counts = {r["stratum"]: r["n"] for r in slices.groupBy("stratum").agg(F.sum("n").alias("n")).collect()}
+    before = F.sum("n").over(Window.partitionBy("stratum").orderBy("slice")) - F.col("n")
+    sliced = slices.withColumn("before", before)
+    held = F.lit(False)
+    for value, quota in largest_remainder(counts, share).items() if counts else ():
+        if not quota:
+            continue
+        mine = F.col("stratum").eqNullSafe(F.lit(value))
+        cut = sliced.where(mine & (F.col("before") < quota) & (F.col("before") + F.col("n") >= quota)).first()
+        order = Window.partitionBy("slice").orderBy("draw", "second")
+        ranked = rows.where(mine & (F.col("slice") == cut["slice"])).withColumn("rank", F.row_number().over(order))
+        last = ranked.where(F.col("rank") == quota - cut["before"]).first()
+        within = (draw < last["draw"]) | ((draw == last["draw"]) & (second <= last["second"]))
+        held = held | (stratum.eqNullSafe(F.lit(value)) & within)
+    slices.unpersist()
+    return held
+
+
 def random_split(df: DataFrame, identity: list[str], test: float = 0.2, seed: int = 42) -> DataFrame:
-    """Exactly ceil(test*N) rows, chosen uniformly at random for the seed, get role test."""
-    ranked = dense_positions(df.withColumn("_h", seeded_order(seed, identity)), [], "_h", "_pos", tiebreak=identity)
-    ranked = with_group_count(ranked, [], "_n")
-    quota = F.ceil(F.col("_n") * F.lit(test))
-    return ranked.withColumn("role", F.when(F.col("_pos") < quota, "test").otherwise("train")).drop("_h", "_pos", "_n")
+    """Exactly ceil(test*N) rows, chosen uniformly at random for the seed, get role test.
+
+    ``identity`` tells rows apart; rows that share it share a role. ``df`` is read
+    three times, so it should be a stored table.
+    """
+    return df.withColumn("role", F.when(_held_out(df, identity, F.lit(0), test, seed), "test").otherwise("train"))
 
 
 def stratified_split(
     df: DataFrame, identity: list[str], label: str, test: float = 0.2, seed: int = 42
 ) -> DataFrame:
-    """Random split keeping class shares: largest-remainder quotas summing to ceil(test*N)."""
-    per = df.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
-    # the per-class table is tiny (one row per class), so a global window over it is cheap
-    w_all = Window.partitionBy(F.lit(0))
-    per = per.withColumn("_total", F.sum("_nc").over(w_all)).withColumn("_test_total", F.ceil(F.col("_total") * F.lit(test)))
-    per = per.withColumn("_num", F.col("_test_total") * F.col("_nc"))
-    per = per.withColumn("_base", F.floor(F.col("_num") / F.col("_total"))).withColumn("_rem", F.col("_num") % F.col("_total"))
-    per = per.withColumn("_extra", F.col("_test_total") - F.sum("_base").over(w_all))
-    order = Window.partitionBy(F.lit(0)).orderBy(F.col("_rem").desc(), F.col(label).asc())
-    per = per.withColumn("_quota", F.col("_base") + F.when(F.row_number().over(order) <= F.col("_extra"), 1).otherwise(0))
-    quotas = per.select(label, "_quota")
-    ranked = dense_positions(df.withColumn("_h", seeded_order(seed, identity)), [label], "_h", "_pos", tiebreak=identity)
-    ranked = ranked.join(F.broadcast(quotas), on=label, how="inner")
-    return ranked.withColumn("role", F.when(F.col("_pos") < F.col("_quota"), "test").otherwise("train")).drop(
-        "_h", "_pos", "_quota"
-    )
+    """Random split keeping class shares: largest-remainder quotas summing to ceil(test*N).
+
+    Reads ``df`` as ``random_split`` does; there are a few classes, each taking two small jobs.
+    """
+    return df.withColumn("role", F.when(_held_out(df, identity, F.col(label), test, seed), "test").otherwise("train"))
 
 
 def block_split(df: DataFrame, identity: list[str], block: int = 50, train: int = 40, seed: int = 123) -> DataFrame:
     """Random permutation position per row; the last block-train of every block are test."""
-    ranked = dense_positions(df.withColumn("_h", seeded_order(seed, identity)), [], "_h", "position", tiebreak=identity)
+    placed = sorted_positions(df.withColumn("_h", seeded_order(seed, identity)), ["_h", *identity], "position")
     role = F.when(F.col("position") % block >= train, F.lit("test")).otherwise(F.lit("train"))
-    return ranked.withColumn("role", role).drop("_h")
+    return placed.withColumn("role", role).drop("_h")
 
 
-def forward_chaining_folds(df: DataFrame, keys: list[str], k: int = 5) -> DataFrame:
+def forward_chaining_roles(ix: DataFrame, k: int = 5) -> DataFrame:
     """k folds with test blocks of s = floor(n/(k+1)) rows, each training on all earlier rows."""
-    ix = index_series(df, keys)
     s = F.floor(F.col("n") / F.lit(k + 1))
     ix = ix.withColumn("_s", s).filter(F.col("_s") > 0).withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
     start = F.col("n") - (F.lit(k) - F.col("fold")) * F.col("_s")
@@ -74,9 +111,13 @@ def forward_chaining_folds(df: DataFrame, keys: list[str], k: int = 5) -> DataFr
     return out.withColumn("fold", F.col("fold").cast("int")).drop("_s")
 
 
-def rolling_folds(df: DataFrame, keys: list[str], train: int = 252, test: int = 63) -> DataFrame:
+def forward_chaining_folds(df: DataFrame, keys: list[str], k: int = 5) -> DataFrame:
+    """``forward_chaining_roles`` of series in ``trade_date`` order."""
+    return forward_chaining_roles(index_series(df, keys), k)
+
+
+def rolling_roles(ix: DataFrame, train: int = 252, test: int = 63) -> DataFrame:
     """Walk-forward folds: train on [i-train, i), test on [i, i+test) for i = train, train+test, ..."""
-    ix = index_series(df, keys)
     folds = F.when(F.col("n") >= train + test, F.floor((F.col("n") - train) / F.lit(test))).otherwise(F.lit(0))
     lo = F.greatest(F.lit(0), F.floor((F.col("rn") - train) / F.lit(test)))
     hi = F.least(F.col("_J") - 1, F.floor(F.col("rn") / F.lit(test)))
@@ -91,9 +132,13 @@ def rolling_folds(df: DataFrame, keys: list[str], train: int = 252, test: int =
     return out.withColumn("fold", F.col("fold").cast("int")).drop("_J")
 
 
-def expanding_folds(df: DataFrame, keys: list[str], initial: int = 500, test: int = 100) -> DataFrame:
+def rolling_folds(df: DataFrame, keys: list[str], train: int = 252, test: int = 63) -> DataFrame:
+    """``rolling_roles`` of series in ``trade_date`` order."""
+    return rolling_roles(index_series(df, keys), train, test)
+
+
+def expanding_roles(ix: DataFrame, initial: int = 500, test: int = 100) -> DataFrame:
     """Walk-forward folds: train on [0, i), test on [i, i+test) for i = initial, initial+test, ..."""
-    ix = index_series(df, keys)
     folds = F.when(F.col("n") >= initial + test, F.floor((F.col("n") - initial) / F.lit(test))).otherwise(F.lit(0))
     ix = ix.withColumn("_J", folds).filter(F.col("_J") > 0)
     lo = F.greatest(F.lit(0), F.floor((F.col("rn") - initial) / F.lit(test)))
@@ -104,3 +149,8 @@ def expanding_folds(df: DataFrame, keys: list[str], initial: int = 500, test: in
         "role", F.when(member_test, F.lit("test")).otherwise(F.lit("train"))
     )
     return out.withColumn("fold", F.col("fold").cast("int")).drop("_J")
+
+
+def expanding_folds(df: DataFrame, keys: list[str], initial: int = 500, test: int = 100) -> DataFrame:
+    """``expanding_roles`` of series in ``trade_date`` order."""
+    return expanding_roles(index_series(df, keys), initial, test)

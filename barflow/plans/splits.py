@@ -10,6 +10,7 @@ from barflow.operators.features import INTRADAY_FEATURES
 from barflow.operators.scaling import fit_standardizer
 from barflow.plans import bars as B
 from barflow.plans import quotes as Q
+from barflow.session import staged
 
 BAR_KEYS = ["symbol"]
 QUOTE_KEYS = ["symbol", "venue"]
@@ -22,14 +23,14 @@ def time_split(spark: SparkSession, data_dir: str, train: float = 0.8, validatio
 
 def random_split(spark: SparkSession, data_dir: str, test: float = 0.2, seed: int = 42) -> DataFrame:
     """All bars pooled, exactly ceil(0.2 N) test rows chosen at random for the seed."""
-    b = B.bars(spark, data_dir).select("symbol", "trade_date")
+    b = staged(B.bars(spark, data_dir).select("symbol", "trade_date"), "split-rows")
     return S.random_split(b, ["symbol", "trade_date"], test, seed).select("symbol", "trade_date", "role")
 
 
 def stratified_split(spark: SparkSession, data_dir: str, test: float = 0.2, seed: int = 42) -> DataFrame:
     """Labelled bars split at random with each direction class's share kept."""
     lab = B.forward_labels(spark, data_dir).filter(F.col("direction").isNotNull()).select("symbol", "trade_date", "direction")
-    return S.stratified_split(lab, ["symbol", "trade_date"], "direction", test, seed).select(
+    return S.stratified_split(staged(lab, "split-rows"), ["symbol", "trade_date"], "direction", test, seed).select(
         "symbol", "trade_date", "direction", "role"
     )
 

@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from barflow.functions.columns import class_name
 from barflow.models import tree as T
 from barflow.operators import splits as S
-from barflow.operators.features import BASIC_FEATURES, EXTENDED_FEATURES
+from barflow.operators.augment import augment
+from barflow.operators.features import BASIC_FEATURES, EXTENDED_FEATURES, complete
+from barflow.operators.indicators import with_indicators
+from barflow.operators.series import index_series
 from barflow.plans import quotes as Q
-from barflow.session import scratch_path
+from barflow.plans.bars import bars as load_daily_bars
+from barflow.session import scratch_path, staged
 
 KEYS = ["symbol", "venue"]
 FIT_THREADS = 4
@@ -75,48 +79,43 @@ def holdout_report(scored: DataFrame, classes: int = 3) -> DataFrame:
 
 
 def direction_tree_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tree on the first 75 percent of each series (leaf minimum 6); all three classes reported."""
+    """Tree on the first 75 percent of each series (15 rows to split, 6 in a leaf); all three classes reported."""
     rows, model = fitted_forecast(spark, data_dir, 0.75, T.TreeSettings(min_leaf=6))
-    scored = T.score_tree(model, rows.filter(F.col("role") == "test"), ["label"])
+    scored = T.score_tree(model, rows.filter(F.col("role") == "test"), ["label"], T.small_splits(model, BASIC_FEATURES, 15))
     return holdout_report(scored)
 
 
-def _fold_accuracy(rows: DataFrame, fold: int, features: list[str], settings: T.TreeSettings) -> tuple:
-    train = rows.filter((F.col("fold") == fold) & (F.col("role") == "train"))
-    test = rows.filter((F.col("fold") == fold) & (F.col("role") == "test"))
-    counts = rows.filter(F.col("fold") == fold).groupBy("role").count().collect()
-    sizes = {r["role"]: r["count"] for r in counts}
-    if not sizes.get("test") or not sizes.get("train"):
-        return fold, sizes.get("train", 0), sizes.get("test", 0), None
-    model = T.fit_tree(train, features, settings)
-    acc = T.score_tree(model, test, ["label"]).agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
-    return fold, sizes["train"], sizes["test"], acc
-
-
 def fold_scores(
     spark: SparkSession, fold_rows: DataFrame, features: list[str], settings: T.TreeSettings = T.TreeSettings()
 ) -> DataFrame:
-    """Refit a fresh tree per fold (pooled over series) and score its test rows; fits run concurrently."""
-    cached = fold_rows.persist(StorageLevel.MEMORY_AND_DISK)
-    folds = sorted(r["fold"] for r in cached.select("fold").distinct().collect())
-    with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
-        results = list(pool.map(lambda f: _fold_accuracy(cached, f, features, settings), folds))
-    out = spark.createDataFrame(
-        [(int(f), int(a), int(b), acc) for f, a, b, acc in results if b > 0],
-        "fold int, train_rows bigint, test_rows bigint, accuracy double",
-    )
-    return out
-
+    """Refit a fresh tree per fold (pooled over series) and score its test rows; fits run concurrently.
 
-def with_fold_features(folds: DataFrame, features_df: DataFrame) -> DataFrame:
-    return folds.join(features_df, [*KEYS, "trade_date"])
+    ``fold_rows`` is read for every fold, so it should come from a stored table
+    without a shuffle; the copies of a row in several folds are never stored.
+    """
+    sizes: dict[int, dict[str, int]] = {}
+    for r in fold_rows.groupBy("fold", "role").count().collect():
+        sizes.setdefault(r["fold"], {})[r["role"]] = r["count"]
+
+    def accuracy(fold: int) -> float | None:
+        if len(sizes[fold]) < 2:
+            return None
+        rows = fold_rows.filter(F.col("fold") == fold)
+        model = T.fit_tree(rows.filter(F.col("role") == "train"), features, settings)
+        scored = T.score_tree(model, rows.filter(F.col("role") == "test"), ["label"])
+        return scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
+
+    folds = sorted(f for f in sizes if sizes[f].get("test"))
+    with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
+        results = zip(folds, pool.map(accuracy, folds))
+        rows = [(f, sizes[f].get("train", 0), sizes[f]["test"], acc) for f, acc in results]
+    return spark.createDataFrame(rows, "fold int, train_rows bigint, test_rows bigint, accuracy double")
 
 
 def cross_validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five forward-chaining folds of the basic features: sizes and test accuracy per fold."""
-    f = Q.basic_feature_set(spark, data_dir)
-    folds = S.forward_chaining_folds(f, KEYS, 5).drop("rn", "n")
-    return fold_scores(spark, folds, BASIC_FEATURES)
+    indexed = staged(index_series(Q.basic_feature_set(spark, data_dir), KEYS), "fold-features")
+    return fold_scores(spark, S.forward_chaining_roles(indexed, 5), BASIC_FEATURES)
 
 
 def summarize_folds(scores: DataFrame) -> DataFrame:
@@ -126,31 +125,34 @@ def summarize_folds(scores: DataFrame) -> DataFrame:
     )
 
 
-def direction_tree_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean accuracy of the tree on the 24 extended features under five validation strategies."""
-    f = Q.extended_feature_set(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+def compare_strategies(spark: SparkSession, indexed: DataFrame) -> DataFrame:
+    """Mean accuracy of the tree on the 24 extended features under five validation strategies.
+
+    ``indexed`` is a stored table of series numbered by ``index_series``.
+    """
     strategies = {
-        "standard_75_25": S.time_split(f, KEYS, 0.75).withColumn("fold", F.lit(0)),
-        "current_80_20": S.time_split(f, KEYS, 0.8).withColumn("fold", F.lit(0)),
-        "time_series_cv": S.forward_chaining_folds(f, KEYS, 5),
-        "rolling_window": S.rolling_folds(f, KEYS),
-        "expanding_window": S.expanding_folds(f, KEYS),
+        "standard_75_25": S.time_roles(indexed, 0.75).withColumn("fold", F.lit(0)),
+        "current_80_20": S.time_roles(indexed, 0.8).withColumn("fold", F.lit(0)),
+        "time_series_cv": S.forward_chaining_roles(indexed, 5),
+        "rolling_window": S.rolling_roles(indexed),
+        "expanding_window": S.expanding_roles(indexed),
     }
     rows = []
     for name, folds in strategies.items():
-        scores = fold_scores(spark, folds.drop("rn", "n"), EXTENDED_FEATURES).collect()
-        if not scores:
-            rows.append((name, 0, 0, 0, None, None))
-            continue
-        accs = [s.accuracy for s in scores]
-        mean = sum(accs) / len(accs)
-        std = (sum((a - mean) ** 2 for a in accs) / len(accs)) ** 0.5
-        rows.append((name, len(scores), sum(s.train_rows for s in scores), sum(s.test_rows for s in scores), mean, std))
+        scores = fold_scores(spark, folds, EXTENDED_FEATURES)
+        sums = scores.agg(F.coalesce(F.sum("train_rows"), F.lit(0)).alias("train"), F.coalesce(F.sum("test_rows"), F.lit(0)).alias("test"))
+        mean = summarize_folds(scores).first()
+        rows.append((name, mean["folds"], *sums.first(), mean["mean_accuracy"], mean["std_accuracy"]))
     return spark.createDataFrame(
         rows, "strategy string, folds int, train_rows bigint, test_rows bigint, mean_accuracy double, std_accuracy double"
     )
 
 
+def direction_tree_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five strategies on every quote series."""
+    return compare_strategies(spark, staged(index_series(Q.extended_feature_set(spark, data_dir), KEYS), "fold-features"))
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
@@ -177,31 +179,13 @@ def augmented_tree_training(spark: SparkSession, data_dir: str, target: int = 20
 
     The augmented rows carry random calendar days, so a series is ordered by
     (trade_date, row_id). Extended features and labels are derived on that
-    order, then the 75/25 and 80/20 time splits are fitted and scored as in
-    the strategy comparison. Synthetic days interleave with real ones, so test
-    rows can lie between training rows in time; the scores show what the
-    augmentation gives, not a clean forecast.
+    order, then all five strategies of the comparison are fitted and scored.
+    Synthetic days interleave with real ones, so test rows can lie between
+    training rows in time; the scores show what the augmentation gives, not a
+    clean forecast.
     """
-    from barflow.operators.augment import augment
-    from barflow.operators.features import complete
-    from barflow.operators.indicators import with_indicators
-    from barflow.plans.bars import bars as load_daily_bars
-
-    aug = augment(load_daily_bars(spark, data_dir), target, "mixed", seed)
-    aug = aug.withColumn("seq", F.unix_date("trade_date").cast("long") * F.lit(10_000_000) + F.col("row_id"))
-    feats = with_indicators(aug, ["symbol"], order="seq").filter(complete("extended"))
-    feats = feats.select("symbol", "seq", *EXTENDED_FEATURES, F.col("direction").alias("label"))
-    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
-    from barflow.operators.series import index_series
-
-    ix = index_series(feats, ["symbol"], order="seq")
-    rows = []
-    for name, frac in [("standard_75_25", 0.75), ("current_80_20", 0.8)]:
-        role = F.when(F.col("rn") < F.floor(F.col("n") * F.lit(frac)), "train").otherwise("test")
-        folds = ix.withColumn("role", role).withColumn("fold", F.lit(0))
-        scores = fold_scores(spark, folds, EXTENDED_FEATURES).collect()
-        for s in scores:
-            rows.append((name, 1, s.train_rows, s.test_rows, s.accuracy, 0.0))
-    return spark.createDataFrame(
-        rows, "strategy string, folds int, train_rows bigint, test_rows bigint, mean_accuracy double, std_accuracy double"
-    )
+    enlarged = augment(load_daily_bars(spark, data_dir), target, "mixed", seed)
+    enlarged = enlarged.withColumn("seq", F.struct("trade_date", "row_id"))
+    features = with_indicators(enlarged, ["symbol"], order="seq").filter(complete("extended"))
+    features = features.select("symbol", "seq", *EXTENDED_FEATURES, F.col("direction").alias("label"))
+    return compare_strategies(spark, staged(index_series(features, ["symbol"], order="seq"), "fold-features"))

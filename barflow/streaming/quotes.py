@@ -2,7 +2,7 @@
 
 Quote lines stream in; each micro-batch picks the current line of every
 (symbol, venue, day) it carries and merges it into a table of current lines
-bucketed by series. The clean bars are the current lines whose numbers all
+bucketed by series (see ``upsert``). The clean bars are the current lines whose numbers all
 parse: a bad current line therefore removes its bar, and a late older line
 never displaces a newer one. Labels of the series a batch touched are
 recomputed from their bucket and replace the old ones, which covers the bar
@@ -11,48 +11,19 @@ before a new or corrected day.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.functions.columns import class_name
 from barflow.operators.indicators import with_indicators
 from barflow.session import scratch_path
-from barflow.sources.quotes import QUOTE_SCHEMA, parse_lines
-from barflow.streaming.upsert import merge_into, replace_touched
+from barflow.sources.quotes import QUOTE_SCHEMA, day_groups, parse_lines
+from barflow.streaming.upsert import BucketStore
 
 SERIES = ["symbol", "venue"]
 DAY_KEY = ["symbol", "venue", "trade_date"]
 
 
-@dataclass(frozen=True)
-class QuoteStreamPaths:
-    root: str
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/checkpoint"
-
-    @property
-    def current(self) -> str:
-        return f"{self.root}/current_lines"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
-
-    @property
-    def labels(self) -> str:
-        return f"{self.root}/labels"
-
-
-def _batch_groups(lines: DataFrame) -> DataFrame:
-    from barflow.sources.quotes import day_groups
-
-    return day_groups(lines.filter(F.col("day_ok"))).drop("n_bad")
-
-
 def _combine(df: DataFrame) -> DataFrame:
     return df.groupBy("bucket", *DAY_KEY).agg(F.max("cur").alias("cur"), F.sum("n_lines").alias("n_lines"))
 
@@ -82,16 +53,20 @@ def labels_of(bars: DataFrame, threshold: float = 0.01) -> DataFrame:
     )
 
 
-def process_batch(paths: QuoteStreamPaths, buckets: int, with_labels: bool):
+def process_batch(store: BucketStore, with_labels: bool):
     def run(batch: DataFrame, batch_id: int) -> None:
+        if store.applied(batch_id):
+            return
         lines = parse_lines(batch).persist()
-        bad = lines.filter("bad").withColumn("batch_id", F.lit(batch_id))
-        bad.write.mode("overwrite").parquet(f"{paths.quarantine}/batch_id={batch_id}")
-        touched, merged = merge_into(_batch_groups(lines), paths.current, SERIES, buckets, _combine)
-        if with_labels and merged is not None:
-            labelled = labels_of(bars_of(merged)).withColumn("bucket", F.pmod(F.xxhash64("symbol", "venue"), F.lit(buckets)).cast("int"))
-            # a correction can take the last bar of a bucket, whose labels must go too
-            replace_touched(labelled, merged, "symbol", paths.labels)
+        bad = lines.filter("bad").withColumn("bucket", F.lit(batch_id).cast("int"))
+        entries, _ = store.write("quarantine", bad, [batch_id])
+        groups = day_groups(lines.filter(F.col("day_ok"))).drop("n_bad")
+        merged, current, touched = store.merge("current_lines", groups, SERIES, _combine)
+        entries += merged
+        if with_labels:
+            labels = labels_of(bars_of(current)).withColumn("bucket", store.bucket_of(SERIES))
+            entries += store.write("labels", labels, touched)[0]
+        store.commit(batch_id, entries)
         lines.unpersist()
 
     return run
@@ -100,39 +75,57 @@ def process_batch(paths: QuoteStreamPaths, buckets: int, with_labels: bool):
 def run_quote_stream(
     spark: SparkSession,
     source: str,
-    paths: QuoteStreamPaths,
+    root: str,
     buckets: int = 16,
     files_per_batch: int = 1,
     with_labels: bool = False,
     file_glob: str | None = None,
 ) -> None:
-    """Read quote files under ``source`` as a stream until caught up, upserting current lines (and labels)."""
+    """Read quote files under ``source`` as a stream until caught up, upserting current lines (and labels).
+
+    ``root`` holds the stream's progress and tables. Calling this again with the
+    same folder goes on where the last call stopped, finished or not.
+    """
     reader = spark.readStream.schema(QUOTE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    stream = reader.parquet(source)
     query = (
-        stream.writeStream.foreachBatch(process_batch(paths, buckets, with_labels))
-        .option("checkpointLocation", paths.checkpoint)
+        reader.parquet(source)
+        .writeStream.foreachBatch(process_batch(BucketStore(spark, root, buckets), with_labels))
+        .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
 
-def streamed_bars(spark: SparkSession, paths: QuoteStreamPaths) -> DataFrame:
-    return bars_of(spark.read.parquet(paths.current))
+def streamed_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The clean bars of the stream in ``root``."""
+    return bars_of(BucketStore(spark, root).read("current_lines"))
+
+
+def streamed_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The next-day labels of the stream in ``root``."""
+    return BucketStore(spark, root).read("labels").drop("bucket")
+
+
+def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The bad lines that the stream in ``root`` set aside; ``bucket`` is their batch."""
+    return BucketStore(spark, root).read("quarantine")
+
 
+def quote_stream_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the quote lines into the clean bar table and return its rows once caught up.
 
-def quote_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the quote lines into the clean bar table and return its rows once caught up."""
-    paths = QuoteStreamPaths(scratch_path(spark, "quote-stream"))
-    run_quote_stream(spark, data_dir, paths, file_glob="quote_history.parquet")
-    return streamed_bars(spark, paths)
+    Name the folder ``root`` to resume a stream; without it each call starts a new one.
+    """
+    root = root or scratch_path(spark, "quote-stream")
+    run_quote_stream(spark, data_dir, root, file_glob="quote_history.parquet")
+    return streamed_bars(spark, root)
 
 
-def label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the quote lines, keeping next-day labels of every series current."""
-    paths = QuoteStreamPaths(scratch_path(spark, "label-stream"))
-    run_quote_stream(spark, data_dir, paths, with_labels=True, file_glob="quote_history.parquet")
-    return spark.read.parquet(paths.labels).filter(F.col("symbol").isNotNull()).drop("bucket")
+def label_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the quote lines, keeping next-day labels of every series current; ``root`` as above."""
+    root = root or scratch_path(spark, "label-stream")
+    run_quote_stream(spark, data_dir, root, with_labels=True, file_glob="quote_history.parquet")
+    return streamed_labels(spark, root)

@@ -14,7 +14,7 @@ from barflow.plans.bars import bars as load_bars
 from barflow.plans.signals import outcomes_from
 from barflow.session import scratch_path
 from barflow.sources.scores import SCORE_KEYS, SCORE_SCHEMA
-from barflow.streaming.upsert import merge_into, replace_touched
+from barflow.streaming.upsert import BucketStore
 
 
 def _combine(df: DataFrame) -> DataFrame:
@@ -26,16 +26,15 @@ def _combine(df: DataFrame) -> DataFrame:
 def run_score_stream(
     spark: SparkSession, source: str, bars: DataFrame, root: str, buckets: int = 16, file_glob: str | None = None
 ) -> None:
-    current, outcomes = f"{root}/current_scores", f"{root}/outcomes"
+    """Read score files under ``source`` until caught up; the same ``root`` resumes an earlier call."""
+    store = BucketStore(spark, root, buckets)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        touched, merged = merge_into(batch, current, SCORE_KEYS, buckets, _combine)
-        if merged is None:
+        if store.applied(batch_id):
             return
-        paired = outcomes_from(merged.drop("bucket"), bars).drop("close")
-        paired = paired.withColumn("bucket", F.pmod(F.xxhash64(*SCORE_KEYS), F.lit(buckets)).cast("int"))
-        # buckets whose scores all lost their outcome must still be replaced
-        replace_touched(paired, merged, "model_name", outcomes)
+        entries, current, touched = store.merge("current_scores", batch, SCORE_KEYS, _combine)
+        paired = outcomes_from(current.drop("bucket"), bars).drop("close").withColumn("bucket", store.bucket_of(SCORE_KEYS))
+        store.commit(batch_id, entries + store.write("outcomes", paired, touched)[0])
 
     reader = spark.readStream.schema(SCORE_SCHEMA).option("maxFilesPerTrigger", 1)
     if file_glob:
@@ -45,8 +44,16 @@ def run_score_stream(
     q.awaitTermination()
 
 
-def score_outcome_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the scores, keeping them paired with outcomes; rows once caught up."""
-    root = scratch_path(spark, "score-stream")
+def streamed_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """The paired scores of the stream in ``root``."""
+    return BucketStore(spark, root).read("outcomes").drop("bucket")
+
+
+def score_outcome_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the scores, keeping them paired with outcomes; rows once caught up.
+
+    Name the folder ``root`` to resume a stream; without it each call starts a new one.
+    """
+    root = root or scratch_path(spark, "score-stream")
     run_score_stream(spark, data_dir, load_bars(spark, data_dir), root, file_glob="signal_scores.parquet")
-    return spark.read.parquet(f"{root}/outcomes").filter(F.col("model_name").isNotNull()).drop("bucket")
+    return streamed_outcomes(spark, root)

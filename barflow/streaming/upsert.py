@@ -1,68 +1,102 @@
-"""Keyed upserts into a hash-bucketed Parquet table from ``foreachBatch``.
+"""Keyed upserts into hash-bucketed Parquet tables from ``foreachBatch``.
 
-The table is partitioned by ``bucket = pmod(xxhash64(bucket columns), B)``.
-A micro-batch reads only the buckets it touches, merges its rows with them
-by key, cuts the lineage with a reliable checkpoint and overwrites just
-those partitions. Merging is idempotent (latest wins by comparison, not by
-arrival), so a batch replayed after a restart leaves the same rows.
+A micro-batch merges its rows with the buckets it touches and writes their new
+content to a fresh folder; nothing is overwritten. Appending one small file to
+the stream's log then makes all tables of the batch current at once. A run that
+stops before that leaves the old content in place, and the batch is done again
+after a restart; a batch already in the log is skipped, so none counts twice.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from barflow.session import ensure_checkpoint_dir
-
-
-def bucket_of(cols: list[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
-
-
-def read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).filter(F.col("bucket").isin(buckets))
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
-def merge_into(
-    updates: DataFrame,
-    path: str,
-    bucket_cols: list[str],
-    buckets: int,
-    combine: Callable[[DataFrame], DataFrame],
-) -> tuple[list[int], DataFrame | None]:
-    """Merge ``updates`` into the table at ``path``; returns the touched buckets and their new rows."""
-    spark = updates.sparkSession
-    ensure_checkpoint_dir(spark)
-    updates = updates.withColumn("bucket", bucket_of(bucket_cols, buckets))
-    touched = sorted(r["bucket"] for r in updates.select("bucket").distinct().collect())
-    if not touched:
-        return [], None
-    old = read_buckets(spark, path, touched)
-    both = updates if old is None else old.unionByName(updates)
-    merged = combine(both).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-    return touched, merged
-
-
-def replace_buckets(rows: DataFrame, path: str) -> None:
-    """Overwrite the partitions of ``rows``' buckets in the table at ``path``."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
-
-
-def replace_touched(rows: DataFrame, touched: DataFrame, key: str, path: str) -> None:
-    """Replace all buckets of ``touched``; one left without rows gets a single row whose ``key`` is null."""
-    empty = touched.select("bucket").distinct().join(rows.select("bucket").distinct(), "bucket", "left_anti")
-    replace_buckets(rows.unionByName(empty.withColumn(key, F.lit(None).cast("string")), allowMissingColumns=True), path)
+LOG_SCHEMA = "batch_id long, table string, bucket int, path string, schema string, buckets int"
+
+
+@dataclass(frozen=True)
+class BucketStore:
+    """The tables of one stream under ``root``, each cut into ``buckets`` buckets.
+
+    A restarted stream must keep its number of buckets. Choose it so that one
+    bucket's rows fit a task.
+    """
+
+    spark: SparkSession
+    root: str
+    buckets: int = 16
+
+    def bucket_of(self, cols: list[str]) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(self.buckets)).cast("int")
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/log")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def applied(self, batch_id: int) -> bool:
+        """Whether the log holds this batch."""
+        log = self._log()
+        if log is None:
+            return False
+        last = log.agg(F.max("batch_id").alias("batch"), F.max("buckets").alias("buckets")).first()
+        if last["buckets"] not in (None, self.buckets):
+            raise ValueError(f"{self.root} was started with {last['buckets']} buckets, not {self.buckets}")
+        return last["batch"] is not None and last["batch"] >= batch_id
+
+    def read(self, table: str, touched: list[int] | None = None) -> DataFrame | None:
+        """Current rows of the table, or of some of its buckets; None if none were ever written."""
+        log = self._log()
+        if log is None:
+            return None
+        entries = log.where(F.col("table") == table)
+        if touched is not None:
+            entries = entries.where(F.col("bucket").isin(touched))
+        latest = F.max(F.struct("batch_id", "path", "schema")).alias("entry")
+        current = [r["entry"] for r in entries.groupBy("bucket").agg(latest).collect()]  # one row per bucket
+        return self._rows(current) if current else None
+
+    def _rows(self, entries: list) -> DataFrame:
+        schema = StructType.fromJson(json.loads(entries[-1]["schema"]))
+        paths = [f"{self.root}/{e['path']}" for e in entries if e["path"]]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def write(self, table: str, rows: DataFrame, touched: list[int]) -> tuple[list[dict], DataFrame]:
+        """Write the new content of the touched buckets; returns log entries for ``commit`` and the written rows."""
+        folder = f"{table}/{uuid.uuid4().hex}"
+        # the copy of the column names the folders; the rows keep their own
+        rows.withColumn("part", F.col("bucket")).repartition("bucket").write.partitionBy("part").parquet(f"{self.root}/{folder}")
+        partitioned = StructType([*rows.schema.fields, StructField("part", IntegerType())])
+        stored = self.spark.read.schema(partitioned).parquet(f"{self.root}/{folder}")
+        filled = {r["part"] for r in stored.select("part").distinct().collect()}
+        schema = rows.schema.json()
+        entries = [
+            {"table": table, "bucket": b, "path": f"{folder}/part={b}" if b in filled else None, "schema": schema} for b in touched
+        ] or [{"table": table, "bucket": None, "path": None, "schema": schema}]
+        return entries, self._rows(entries)
+
+    def merge(
+        self, table: str, updates: DataFrame, bucket_cols: list[str], combine: Callable[[DataFrame], DataFrame]
+    ) -> tuple[list[dict], DataFrame, list[int]]:
+        """Merge ``updates`` into the buckets they touch; returns log entries, the buckets' new rows and the buckets."""
+        updates = updates.withColumn("bucket", self.bucket_of(bucket_cols))
+        touched = sorted(r["bucket"] for r in updates.select("bucket").distinct().collect())
+        old = self.read(table, touched) if touched else None
+        entries, rows = self.write(table, combine(updates if old is None else old.unionByName(updates)), touched)
+        return entries, rows, touched
+
+    def commit(self, batch_id: int, entries: list[dict]) -> None:
+        """Make what a batch wrote current, all tables at once."""
+        rows = [(batch_id, e["table"], e["bucket"], e["path"], e["schema"], self.buckets) for e in entries]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")

@@ -1,10 +1,12 @@
 import math
+import random
 import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from barflow.functions.stats import normal_quantile
+from barflow.operators import evaluation as E
 from barflow.plans import flowers as FL
 from barflow.plans import signals as SG
 from barflow.plans import stats as ST
@@ -147,3 +149,18 @@ def test_churn_profile(spark, duck):
     assert [r.position for r in sorted(rows, key=lambda r: r.position)] == list(range(len(rows)))
     fb = [r for r in rows if r.column_name == "customer_feedback"][0]
     assert fb.non_null_count == duck("SELECT count(customer_feedback) FROM churn_customers", "odd")[0][0]
+
+
+def test_binned_area_of_crowded_scores(spark):
+    # made-up scores for the test: all in one narrow band, then some tied and some spread
+    rnd = random.Random(3)
+    rows = [("narrow", 0.5 + i * 1e-12, int(i % 7 > 2 or i > 700)) for i in range(1000)]
+    rows += [("mixed", rnd.choice([0.25, 0.25 + 1e-9, rnd.random()]), rnd.randint(0, 1)) for _ in range(1000)]
+    rows += [("apart", 0.5 + 1e-9 * y, y) for y in (0, 1) for _ in range(10)]
+    df = spark.createDataFrame(rows, "model_name string, p double, label int")
+    df = df.select("model_name", F.lit(2).alias("classes"), "label", F.array(1 - F.col("p"), "p").alias("probability"))
+    exact = {r["model_name"]: r for r in E.ranking(df).collect()}
+    assert exact["apart"]["auc"] == 1.0
+    for r in E.auc_binned(df).collect():
+        assert abs(r["auc"] - exact[r["model_name"]]["auc"]) <= 0.001
+        assert (r["rows"], r["positives"]) == (exact[r["model_name"]]["rows"], exact[r["model_name"]]["positives"])

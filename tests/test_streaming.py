@@ -1,12 +1,18 @@
+import datetime
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from barflow.plans import bars as B
 from barflow.plans import quotes as Q
 from barflow.plans import signals as SG
 from barflow.streaming import quotes as QS
 from barflow.streaming import scores as SS
 from barflow.session import table_path
+from barflow.sources.quotes import QUOTE_SCHEMA, quarantine, read_quotes
+from barflow.streaming.upsert import BucketStore
 from tests.conftest import normalize, sf_dir
 
 
@@ -23,25 +29,57 @@ def _split_source(spark, name, order, parts=4):
     return folder
 
 
-def test_quote_stream_equals_batch_and_survives_restart(spark):
+def _stopping_commit(monkeypatch, after: bool):
+    """Make the second batch's first commit fail, before or after it reaches the log."""
+    commit, calls = BucketStore.commit, []
+
+    def stop(store, batch_id, entries):
+        calls.append(batch_id)
+        if len(calls) != 2:
+            return commit(store, batch_id, entries)
+        if after:
+            commit(store, batch_id, entries)
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(BucketStore, "commit", stop)
+    return calls
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_quote_stream_stopped_in_a_batch_equals_batch_job(spark, monkeypatch, after):
     src = _split_source(spark, "quote_history", "loaded_at")
-    paths = QS.QuoteStreamPaths(tempfile.mkdtemp(prefix="barflow-qs-"))
-    spark.conf.set("spark.sql.streaming.schemaInference", "false")
-    QS.run_quote_stream(spark, src + "/*", paths, with_labels=True)
-    QS.run_quote_stream(spark, src + "/*", paths, with_labels=True)
-    got = normalize(QS.streamed_bars(spark, paths).collect())
-    want = normalize(Q.quote_ingest(spark, sf_dir()).collect())
-    assert got == want
-    labels = normalize(spark.read.parquet(paths.labels).drop("bucket").collect())
-    from barflow.streaming.quotes import labels_of
+    root = tempfile.mkdtemp(prefix="barflow-qs-")
+    calls = _stopping_commit(monkeypatch, after)
+    with pytest.raises(StreamingQueryException):
+        QS.run_quote_stream(spark, src + "/*", root, with_labels=True)
+    QS.run_quote_stream(spark, src + "/*", root, with_labels=True)
+    assert calls == ([0, 1, 2, 3] if after else [0, 1, 1, 2, 3])
+    bars = Q.quote_ingest(spark, sf_dir())
+    assert normalize(QS.streamed_bars(spark, root).collect()) == normalize(bars.collect())
+    assert normalize(QS.streamed_labels(spark, root).collect()) == normalize(QS.labels_of(bars).collect())
+    raw = read_quotes(spark, table_path(sf_dir(), "quote_history"))
+    assert QS.quarantined_lines(spark, root).count() == quarantine(raw).count()
+    with pytest.raises(StreamingQueryException, match="buckets"):
+        spark.createDataFrame([], raw.schema).coalesce(1).write.parquet(src + "/late")
+        QS.run_quote_stream(spark, src + "/*", root, buckets=8)
+
 
-    assert labels == normalize(labels_of(Q.quote_ingest(spark, sf_dir())).collect())
+def test_correction_that_empties_a_series_removes_its_bars_and_labels(spark):
+    # made-up quote lines for the test
+    day = datetime.datetime(2024, 1, 3)
+    line = ("AB", "X", "01/02/2024", "$2.00", "10", "$2.00", "$2.00", "$2.00", day, "a")
+    bad = ("AB", "X", "01/02/2024", "n/a", "10", "$2.00", "$2.00", "$2.00", day + datetime.timedelta(days=1), "b")
+    src, root = tempfile.mkdtemp(prefix="barflow-src-"), tempfile.mkdtemp(prefix="barflow-qs-")
+    for rows, left in ([line], 1), ([bad], 0):
+        spark.createDataFrame(rows, QUOTE_SCHEMA).coalesce(1).write.parquet(f"{src}/part{left}")
+        QS.run_quote_stream(spark, src + "/*", root, with_labels=True)
+        assert QS.streamed_bars(spark, root).count() == QS.streamed_labels(spark, root).count() == left
 
 
 def test_score_stream_equals_batch(spark):
     src = _split_source(spark, "signal_scores", "scored_at")
     root = tempfile.mkdtemp(prefix="barflow-ss-")
     SS.run_score_stream(spark, src + "/*", B.bars(spark, sf_dir()), root)
-    got = normalize(spark.read.parquet(root + "/outcomes").filter("model_name IS NOT NULL").drop("bucket").collect())
+    got = normalize(SS.streamed_outcomes(spark, root).collect())
     want = normalize(SG.scored_outcomes(spark, sf_dir()).collect())
     assert got == want

@@ -49,3 +49,27 @@ def test_tree_learns_planted_rule(spark):
     model = T.fit_tree(df, ["a", "b", "c"], T.TreeSettings(max_depth=6))
     acc = T.score_tree(model, df, ["label"]).agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
     assert acc > 0.9
+
+
+def test_splits_of_few_rows_are_undone(spark):
+    # made-up rows for the test: labels are noise, so the tree splits down to its leaf minimum
+    import random
+
+    rnd = random.Random(5)
+    df = spark.createDataFrame([(rnd.random(), rnd.random(), rnd.randint(0, 2)) for _ in range(400)], "a double, b double, label int")
+    model = T.fit_tree(df, ["a", "b"], T.TreeSettings(min_leaf=6))
+    small = T.small_splits(model, ["a", "b"], 15)
+    assert small and all(nd["rows"] < 15 for nd in small)
+    plain, merged = T.score_tree(model, df, ["a", "b"]), T.score_tree(model, df, ["a", "b"], small)
+    assert merged.select("probability").distinct().count() < plain.select("probability").distinct().count()
+    for nd in small:
+        inside = merged.filter(T._reached(nd["path"])).groupBy("probability", "prediction").count().collect()
+        assert len(inside) == 1 and inside[0]["count"] == nd["rows"]
+        assert inside[0]["probability"][inside[0]["prediction"]] == max(inside[0]["probability"])
+
+
+def test_five_strategies_on_enlarged_series(spark):
+    rows = P.augmented_tree_training(spark, sf_dir("sf0.001"), target=700).collect()
+    assert [r.strategy for r in rows] == ["standard_75_25", "current_80_20", "time_series_cv", "rolling_window", "expanding_window"]
+    for r in rows:
+        assert r.folds > 0 and r.test_rows > 0 and 0 <= r.mean_accuracy <= 1
