@@ -9,6 +9,7 @@ from barflow.functions.columns import class_name
 from barflow.operators.indicators import with_indicators, with_macd
 from barflow.operators.series import latest_n
 from barflow.session import table_path
+from barflow.sources import bars as source
 from barflow.sources.bars import load_bars
 
 KEYS = ["symbol"]
@@ -23,6 +24,11 @@ def bar_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars(spark, data_dir)
 
 
+def bar_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the bar export, exact repeats among them, and missing prices per column."""
+    return source.bar_load_report(source.read_daily_bars(spark, table_path(data_dir, "daily_bars")))
+
+
 def latest_bars(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The n most recent bars of every symbol, recency 1 for the newest."""
     out = latest_n(bars(spark, data_dir), KEYS, "trade_date", n, "recency")

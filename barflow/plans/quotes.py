@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barflow.operators.features import feature_set, incomplete_rows
 from barflow.operators.series import index_series
 from barflow.session import table_path
-from barflow.sources.quotes import ingest_quotes, read_quotes, series_health
+from barflow.sources.quotes import ingest_quotes, ingest_report, quarantine, read_quotes, series_health
 
 KEYS = ["symbol", "venue"]
 
@@ -21,6 +21,16 @@ def quote_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_bars(spark, data_dir)
 
 
+def quarantined_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bad quote line as delivered, with the reasons it was set aside."""
+    return quarantine(read_quotes(spark, table_path(data_dir, "quote_history")))
+
+
+def quote_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many quote lines were read, bad and superseded, and how many bars they left."""
+    return ingest_report(read_quotes(spark, table_path(data_dir, "quote_history")))
+
+
 def series_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position of every clean bar in its series, and the series length."""
     return index_series(clean_bars(spark, data_dir), KEYS).select("symbol", "venue", "trade_date", "rn", "n")
