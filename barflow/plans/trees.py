@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ FIT_THREADS = 4
 
 
 def _split(features: DataFrame, train: float) -> DataFrame:
-    return S.time_split(features, KEYS, train).persist(StorageLevel.MEMORY_AND_DISK)
+    return staged(S.time_split(features, KEYS, train), "split-features")
 
 
 def fitted_forecast(spark: SparkSession, data_dir: str, train: float = 0.8, settings: T.TreeSettings = T.TreeSettings()):
@@ -78,10 +77,16 @@ def holdout_report(scored: DataFrame, classes: int = 3) -> DataFrame:
     )
 
 
+def fitted_holdout(spark: SparkSession, data_dir: str):
+    """Basic features split 75/25 per series, the tree with 6 rows in a leaf, and its splits of under 15 rows, to undo."""
+    rows, model = fitted_forecast(spark, data_dir, 0.75, T.TreeSettings(min_leaf=6))
+    return rows, model, T.small_splits(model, BASIC_FEATURES, 15)
+
+
 def direction_tree_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree on the first 75 percent of each series (15 rows to split, 6 in a leaf); all three classes reported."""
-    rows, model = fitted_forecast(spark, data_dir, 0.75, T.TreeSettings(min_leaf=6))
-    scored = T.score_tree(model, rows.filter(F.col("role") == "test"), ["label"], T.small_splits(model, BASIC_FEATURES, 15))
+    rows, model, small = fitted_holdout(spark, data_dir)
+    scored = T.score_tree(model, rows.filter(F.col("role") == "test"), ["label"], small)
     return holdout_report(scored)
 
 
