@@ -497,3 +497,19 @@ def log_loss(df: DataFrame, eps: float = LOG_LOSS_EPS) -> DataFrame:
     y = F.col("label").cast("double")
     term = -(y * F.log(p) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - p))
     return s.groupBy("model_name").agg(F.count(F.lit(1)).alias("rows"), F.avg(term).alias("log_loss"))
+
+
+def backtest(df: DataFrame) -> DataFrame:
+    """Growth per model and symbol of holding it only after up signals, against always holding it, and the deepest fall."""
+    held = F.col("predicted") == F.col("classes") - 1
+    growth = F.lit(1.0) + F.col("fwd_ret")
+    w = Window.partitionBy("model_name", "symbol").orderBy("bar_date").rowsBetween(Window.unboundedPreceding, 0)
+    value = df.withColumns({"held": held, "growth": growth, "step": F.when(held, growth).otherwise(1.0)}).withColumn("value", F.product("step").over(w))
+    value = value.withColumn("highest", F.greatest(F.lit(1.0), F.max("value").over(w)))
+    return value.groupBy("model_name", "symbol").agg(
+        F.count("*").alias("scored_bars"),
+        F.count_if("held").alias("held_bars"),
+        F.product("step").alias("strategy_growth"),
+        F.product("growth").alias("holding_growth"),
+        F.max(1 - F.col("value") / F.col("highest")).alias("max_drawdown"),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barflow.operators.features import feature_set, incomplete_rows
 from barflow.operators.series import index_series
 from barflow.session import table_path
-from barflow.sources.quotes import ingest_quotes, ingest_report, quarantine, read_quotes, series_health
+from barflow.sources.quotes import distinct_bad_lines, ingest_quotes, ingest_report, quarantine, read_quotes, series_health
 
 KEYS = ["symbol", "venue"]
 
@@ -26,6 +26,11 @@ def quarantined_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine(read_quotes(spark, table_path(data_dir, "quote_history")))
 
 
+def quote_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct bad quote line with its bad columns and source file, for the feed to correct and send again."""
+    return distinct_bad_lines(read_quotes(spark, table_path(data_dir, "quote_history")))
+
+
 def quote_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many quote lines were read, bad and superseded, and how many bars they left."""
     return ingest_report(read_quotes(spark, table_path(data_dir, "quote_history")))

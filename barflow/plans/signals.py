@@ -194,6 +194,11 @@ def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.log_loss(outcomes(spark, data_dir))
 
 
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What following each model's up signals would have earned per symbol, without costs or short positions."""
+    return E.backtest(outcomes(spark, data_dir))
+
+
 # Scored outcomes in DuckDB.
 SCORED_OUTCOMES_SQL = f"""
 WITH cur AS (
@@ -443,3 +448,14 @@ SELECT b.model_name, b.classes, b.rows, b.first_bar_date, b.last_bar_date, b.acc
   CASE WHEN b.classes = 2 THEN a.auc END AS auc, CASE WHEN b.classes = 2 THEN l.log_loss END AS log_loss
 FROM b LEFT JOIN f USING (model_name) LEFT JOIN a USING (model_name) LEFT JOIN l USING (model_name)
 """
+
+SIGNAL_BACKTEST_SQL = f"""
+WITH o AS (
+  SELECT *, predicted = classes - 1 AS held, CASE WHEN predicted = classes - 1 THEN 1 + fwd_ret ELSE 1 END AS step
+  FROM ({SCORED_OUTCOMES_SQL})),
+v AS (SELECT *, product(step) OVER (PARTITION BY model_name, symbol ORDER BY bar_date) AS value FROM o),
+m AS (SELECT *, greatest(1, max(value) OVER (PARTITION BY model_name, symbol ORDER BY bar_date)) AS highest FROM v)
+SELECT model_name, symbol, count(*) AS scored_bars, count(*) FILTER (held) AS held_bars, product(step) AS strategy_growth,
+  product(1 + fwd_ret) AS holding_growth, max(1 - value / highest) AS max_drawdown
+FROM m GROUP BY model_name, symbol
+"""

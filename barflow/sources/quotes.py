@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from barflow.functions.columns import parse_decimal, parse_whole
+from barflow.sources.files import resolve_column, trim_headers
 
 QUOTE_SCHEMA = StructType(
     [
@@ -264,3 +265,42 @@ def series_health(raw: DataFrame) -> DataFrame:
 def write_clean_bars(bars: DataFrame, path: str) -> None:
     """Write the clean bar table; a rerun replaces it, so it never holds a bar twice."""
     bars.write.mode("overwrite").parquet(path)
+
+
+def distinct_bad_lines(raw: DataFrame) -> DataFrame:
+    """Every distinct bad line as stored, its copies, its bad columns, and whether it keeps its day from having a bar."""
+    columns = raw.columns
+    checks = {
+        "quote_date": parse_trade_date(F.col("quote_date")),
+        "open": parse_decimal("open"),
+        "high": parse_decimal("high"),
+        "low": parse_decimal("low"),
+        "close_last": parse_decimal("close_last"),
+        "volume": parse_whole("volume"),
+    }
+    reasons = F.concat_ws(",", *[F.when(parsed.isNull(), F.lit(name)) for name, parsed in checks.items()])
+    bad = raw.withColumn("reasons", reasons).filter("reasons <> ''").groupBy(*columns, "reasons").agg(F.count("*").alias("copies"))
+    keyed = bad.withColumns({"_symbol": F.upper(F.trim("symbol")), "_day": checks["quote_date"], "_line": _text_order()})
+    now = current_lines(raw).select(F.col("symbol").alias("now_symbol"), F.col("venue").alias("now_venue"), "trade_date", "cur")
+    same = F.col("_symbol").eqNullSafe(F.col("now_symbol")) & F.col("venue").eqNullSafe(F.col("now_venue")) & (F.col("_day") == F.col("trade_date"))
+    blocks = F.coalesce(F.col("_line").eqNullSafe(F.col("cur")) & F.col("trade_date").isNotNull(), F.lit(False))
+    return keyed.join(now, same, "left").select(*columns, "copies", "reasons", blocks.alias("blocks_bar"))
+
+
+def read_quote_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Quote lines from headered CSV files whose column order, header padding and name of the close column may differ.
+
+    Files are grouped by their header line, which takes a first pass over them,
+    and each group is read by column name. A file without a close column is an error.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(folder).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    numbered = lines.filter("file_block_start = 0").withColumn("line", F.monotonically_increasing_id())
+    headers = numbered.groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
+    out = None
+    for _, files in headers.groupBy("header").agg(F.collect_list("file_path")).collect():
+        reader = spark.read.options(header=True, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        part = resolve_column(trim_headers(reader.csv(files)), ["Close/Last", "Close", "close"], "close_last")
+        part = part.withColumnsRenamed({"Date": "quote_date", "Volume": "volume", "Open": "open", "High": "high", "Low": "low"})
+        part = part.select(*[F.col(f.name).cast(f.dataType) for f in QUOTE_SCHEMA])
+        out = part if out is None else out.unionByName(part)
+    return spark.createDataFrame([], QUOTE_SCHEMA) if out is None else out

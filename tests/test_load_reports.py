@@ -1,7 +1,11 @@
+import pytest
+from pyspark.sql import functions as F
+
 from barflow.plans import bars as B
 from barflow.plans import quotes as Q
 from barflow.session import table_path
 from barflow.sources import files
+from barflow.sources.quotes import parse_trade_date, read_quote_csv
 from tests.conftest import sf_dir
 
 
@@ -28,3 +32,19 @@ def test_csv_round_trip_with_padded_headers(spark, tmp_path):
     back = files.resolve_column(files.read_csv(spark, str(tmp_path / "bars")), ["Close", "Close/Last"], "close")
     assert back.columns == ["symbol", "close"]
     assert sorted(map(tuple, back.collect())) == [("A", 1.5), ("B", None)]
+
+
+def test_quarantine_explains_every_bad_line(spark):
+    bad = Q.quote_quarantine(spark, sf_dir("odd")).cache()
+    assert bad.agg(F.sum("copies")).first()[0] == Q.quote_load_report(spark, sf_dir("odd")).first()["bad_lines"]
+    assert bad.filter("reasons = ''").count() == 0 and bad.drop("copies").distinct().count() == bad.count()
+    day = parse_trade_date(F.col("quote_date"))
+    blocked = bad.filter("blocks_bar").select(F.upper(F.trim("symbol")).alias("symbol"), "venue", day.alias("trade_date"))
+    assert blocked.count() > 0 and blocked.filter("trade_date is null").count() == 0
+    assert blocked.join(Q.quote_ingest(spark, sf_dir("odd")), ["symbol", "venue", "trade_date"]).count() == 0
+
+
+def test_quote_csv_needs_a_close_column(spark, tmp_path):
+    (tmp_path / "quotes.csv").write_text("Date,Open,High,Low,Volume,symbol,venue,loaded_at,source_file\n1,1,1,1,1,a,b,,c\n")
+    with pytest.raises(ValueError):
+        read_quote_csv(spark, str(tmp_path))
