@@ -159,24 +159,26 @@ def direction_tree_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Write the tree to a new folder."""
+    model.save(path)
 
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def score_bars(features: DataFrame, path: str) -> DataFrame:
+    """Direction and class probabilities of bars with basic features, by the tree saved at ``path``."""
+    scored = T.score_tree(load_model(path), features, [*KEYS, "trade_date"])
+    return scored.select(*KEYS, "trade_date", "prediction", class_name("prediction", 3).alias("predicted_name"), "probability")
+
+
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the forecast tree, save it, load it back and score the bars that arrived after training."""
+    """Save the forecast tree and score the bars that arrived after training with what was saved."""
     rows, model = fitted_forecast(spark, data_dir)
     path = scratch_path(spark, "direction-tree")
     save_model(model, path)
-    loaded = load_model(path)
-    new_bars = rows.filter(F.col("role") == "test")
-    scored = T.score_tree(loaded, new_bars, [*KEYS, "trade_date"])
-    return scored.select(
-        *KEYS, "trade_date", "prediction", class_name("prediction", 3).alias("predicted_name"), "probability"
-    )
+    return score_bars(rows.filter(F.col("role") == "test"), path)
 
 
 def augmented_tree_training(spark: SparkSession, data_dir: str, target: int = 2000, seed: int = 7) -> DataFrame:

@@ -73,3 +73,18 @@ def test_five_strategies_on_enlarged_series(spark):
     assert [r.strategy for r in rows] == ["standard_75_25", "current_80_20", "time_series_cv", "rolling_window", "expanding_window"]
     for r in rows:
         assert r.folds > 0 and r.test_rows > 0 and 0 <= r.mean_accuracy <= 1
+
+
+def test_saved_tree_scores_like_the_fitted_one(spark):
+    saved, fitted = P.saved_model_scoring(spark, sf_dir("sf0.001")), P.direction_tree_forecast(spark, sf_dir("sf0.001"))
+    columns = ["symbol", "venue", "trade_date", "prediction", "probability"]
+    assert sorted(saved.select(columns).collect()) == sorted(fitted.select(columns).collect())
+    assert {(r.prediction, r.predicted_name) for r in saved.collect()} <= {(0, "Down"), (1, "Sideways"), (2, "Up")}
+
+
+def test_validation_compares_five_strategies(spark):
+    rows = P.direction_tree_validation(spark, sf_dir("sf0.001")).collect()
+    assert len({r.strategy for r in rows}) == len(rows) == 5
+    folds = P.cross_validation_scores(spark, sf_dir("sf0.001"))
+    row, accuracies = P.summarize_folds(folds).first(), [r.accuracy for r in folds.collect()]
+    assert row.folds == 5 and row.mean_accuracy == pytest.approx(sum(accuracies) / 5)
