@@ -9,6 +9,7 @@ they dive, it ends; the stretch that holds most text is the article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -28,13 +29,20 @@ BLOCKS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = "script|style|noscript|template|svg|iframe|object|textarea|title|select|head"
-FURNITURE = frozenset("nav footer aside form button dialog menu search".split())
+ARTICLES = frozenset(("article", "main"))
+#: Elements whose end tag may be missing, and those that the next one ends; a list or table keeps its own.
+ENDED_BY_NEXT = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",), "a": ("a",)}
+LISTS = frozenset("ul ol menu dl table".split())
+NONE: frozenset[str] = frozenset()
+FURNITURE = frozenset("nav footer aside button dialog menu search".split())
 FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search form menu menubar dialog alert alertdialog".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "disclaimer disqus footer menu modal nav navbar navigation newsletter notice notices popup promo promoted promotion "
+    "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs consent cookie cookies "
+    "disclaimer footer menu modal nav navbar navigation newsletter notice notices popup promo promoted promotion "
     "related share sharing sidebar social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Names of what readers have written.
+READERS = frozenset("comment comments disqus".split())
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*>|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
@@ -45,70 +53,128 @@ _ROLE = re.compile(r"role\s*=\s*[\"']?([a-z]+)", re.I)
 _HIDDEN = re.compile(r"\shidden(?=[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
 
-def is_furniture(name: str, rest: str, in_article: bool) -> bool:
-    """Whether an element is part of the page rather than of its text; an article's own header belongs to it."""
+class Element:
+    """An element of a page, with the text found in it."""
+
+    __slots__ = ("name", "rest", "parent", "kind", "box", "article", "text", "longest", "skipped")
+
+    def __init__(self, name: str, rest: str, parent: Element | None) -> None:
+        self.name, self.rest, self.parent = name, rest, parent
+        in_article = parent is not None and parent.article is not None
+        self.kind = furniture_kind(name, rest, in_article)
+        #: The nearest furniture and the outermost marked article that hold this element or are it.
+        self.box = self if self.kind else parent and parent.box
+        self.article = parent.article if in_article else self if name in ARTICLES and not self.kind else None
+        self.text = self.longest = 0
+        self.skipped = False
+
+
+def furniture_kind(name: str, rest: str, in_article: bool) -> str:
+    """Why an element seems to be part of the page rather than of its text, if it does; an article's own header belongs to it."""
+    if name == "form":
+        return "named"
     if name in FURNITURE or name == "header" and not in_article:
-        return True
-    if not rest or name in ("html", "body", "article", "main"):
-        return bool(rest and name == "article" and _words(rest) & {"comment", "comments"})
+        return "sure"
+    if not rest or name in ("html", "body", "main"):
+        return ""
+    words = _words(rest)
+    if name == "article":
+        return "readers" if words & READERS else ""
     role = _ROLE.search(rest)
-    return bool(role and role[1].lower() in FURNITURE_ROLES or _HIDDEN.search(rest) or _words(rest) & FURNITURE_WORDS)
+    if role and role[1].lower() in FURNITURE_ROLES or _HIDDEN.search(rest):
+        return "sure"
+    return "readers" if words & READERS else "named" if words & FURNITURE_WORDS else ""
 
 
 def _words(rest: str) -> set[str]:
     return {w for found in _NAMES.findall(rest) for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", "".join(found)).lower())}
 
 
-def text_lines(html: str) -> list[tuple[str, int, bool]]:
-    """The page's lines: text, its length outside links, and whether it lies in a marked article. Furniture leaves a blank line."""
-    lines: list[tuple[str, int, bool]] = []
-    parts: list[str] = []
-    linked = links = 0
-    dropped, depth, article = "", 0, []
-
-    def close() -> None:
-        nonlocal linked
-        text = " ".join(unescape("".join(parts)).split())
+def skip_furniture(elements: list[Element]) -> None:
+    """Mark the furniture to leave out, from the text of every element.
+
+    A name can also describe a layout ("has-sidebar"), and an end tag can be missing.
+    So nothing is left out that holds an article at least half as long as the
+    page's longest, or, if only its name speaks against it, most of the page's
+    text. Readers' comments may well be longer than the article; they stay only
+    where there is hardly any other text.
+    """
+    for e in reversed(elements):
+        if e.name in ARTICLES and not e.kind:
+            e.longest = max(e.longest, e.text)
+        if e.parent:
+            e.parent.text += e.text
+            e.parent.longest = max(e.parent.longest, e.longest)
+    page = elements[0]
+    for e in elements:
+        if e.kind:
+            most = 2 * e.text > page.text and (e.kind == "named" or e.kind == "readers" and page.text - e.text < SURGE_CHARS)
+            holds_article = e.longest > 0 and 2 * e.longest >= page.longest
+            outer = e.parent and e.parent.box
+            e.skipped = bool(outer and outer.skipped) or not (most or holds_article)
+
+
+def text_lines(html: str) -> list[tuple[str, int, Element]]:
+    """The page's lines: text, its length outside links, and the element it stands in. Skipped furniture leaves a blank line."""
+    page = Element("", "", None)
+    elements, stack, names = [page], [page], Counter()
+    lines: list[list[tuple[str, bool, Element]]] = [[]]
+    linked = False
+
+    def end(wanted: tuple[str, ...], limits: frozenset[str]) -> None:
+        """Close the innermost open element of these names, with all in it, unless a limit lies between."""
+        if not any(names[n] for n in wanted):
+            return
+        for i in range(len(stack) - 1, 0, -1):
+            if stack[i].name in wanted:
+                for e in stack[i:]:
+                    names[e.name] -= 1
+                del stack[i:]
+                return
+            if stack[i].name in limits:
+                return
+
+    def add(text: str) -> None:
         if text:
-            lines.append((text, max(0, len(text) - linked), bool(article)))
-        parts.clear()
-        linked = 0
+            lines[-1].append((text, linked, stack[-1]))
+            if not linked:
+                stack[-1].text += len(text.strip())
 
     at = 0
     for token in _TOKEN.finditer(html):
-        if token.start() > at and not dropped:
-            parts.append(html[at : token.start()])
-            linked += (token.start() - at) * (links > 0)
+        add(html[at : token.start()])
         at = token.end()
         if not (name := token["name"]):
             continue
         name, ends = name.lower(), bool(token["end"])
-        if dropped:
-            depth += 0 if name != dropped else -1 if ends else 1
-            if not depth:
-                dropped = ""
-            continue
-        if name in BLOCKS:
-            close()
+        if name in BLOCKS and lines[-1]:
+            lines.append([])
         elif name in ("br", "td", "th"):
-            parts.append(" ")
+            add(" ")
         if name == "a":
-            links = 0 if ends else 1
-        if name in ("article", "main"):
-            if not ends and not is_furniture(name, token["rest"], bool(article)):
-                article.append(name)
-            elif ends and article:
-                article.pop()
-            elif not ends:
-                dropped, depth = name, 1
-        elif not ends and name not in VOID and is_furniture(name, token["rest"], bool(article)):
+            linked = not ends
+        if ends:
+            end((name,), LISTS if name in ENDED_BY_NEXT else NONE if name in BLOCKS else BLOCKS)
+        elif name not in VOID:
             if name in BLOCKS:
-                lines.append(("", 0, bool(article)))
-            dropped, depth = name, 1
-    if not dropped:
-        parts.append(html[at:])
-    close()
-    return lines
+                end(("p",), NONE)
+            if name in ENDED_BY_NEXT:
+                end(ENDED_BY_NEXT[name], LISTS)
+            stack.append(Element(name, token["rest"], stack[-1]))
+            elements.append(stack[-1])
+            names[name] += 1
+    add(html[at:])
+    skip_furniture(elements)
+
+    found: list[tuple[str, int, Element]] = []
+    for line in lines:
+        kept = [part for part in line if not (part[2].box and part[2].box.skipped)]
+        text = " ".join(unescape("".join(part[0] for part in kept)).split())
+        if text:
+            found.append((text, max(0, len(text) - sum(len(part[0]) for part in kept if part[1])), kept[0][2]))
+        elif len(kept) < len(line) and not (found and not found[-1][0] and found[-1][2].box is line[0][2].box):
+            found.append(("", 0, line[0][2]))
+    return found
 
 
 def article_span(lengths: np.ndarray, least: float) -> tuple[int, int]:
@@ -125,9 +191,9 @@ def article_span(lengths: np.ndarray, least: float) -> tuple[int, int]:
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one per line; empty if the page has no text."""
     lines = text_lines(html or "")
-    marked = any(inside for *_, inside in lines)
+    marked = any(place.article for *_, place in lines)
     if marked:  # an article says itself where it starts and ends, so every line of it counts
-        lengths = np.array([len(t) * inside for t, _, inside in lines], np.int64)
+        lengths = np.array([len(t) * bool(place.article) for t, _, place in lines], np.int64)
         full = np.flatnonzero(lengths)
         lengths = lengths[full]
         lines = [lines[i] for i in full]

@@ -126,6 +126,18 @@ def test_main_text():
     assert [main_text.main_text(x) for x in (None, "", "<p>", "<script>x")] == ["", "", "", ""]
 
 
+LINE = "Long enough text that surges over all the other lines of this page."
+
+
+def test_a_class_word_does_not_drop_an_article():
+    story = f"<p>{LINE}</p>" * 3
+    text = "\n".join([LINE] * 3)
+    assert main_text.main_text(f"<div class='layout has-sidebar'><article>{story}</article></div>") == text
+    assert main_text.main_text(f"<div class='layout has-sidebar'>{story}<div class=sidebar>More</div></div>") == text
+    unended = "<article><p class=notice>Note<p>One</p><p>Two</p><ul><li class=share>Share<li>Three</ul><p>Four</article>"
+    assert main_text.main_text(unended) == "One\nTwo\nThree\nFour"
+
+
 def test_classifiers_on_held_out_texts(spark):
     rng = random.Random(3)
     plain = lambda: " ".join(rng.choice(["river", "stone", "walks", "over", "quiet", "Green", "hills."]) for _ in range(60))
