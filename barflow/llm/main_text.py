@@ -3,7 +3,8 @@
 Markup is stripped to one line of text per block element, and page furniture
 (menus, forms, adverts and the like) to a blank line. The text lengths of every few
 neighbouring lines are added up. Where the sums surge, a text begins, and where
-they dive, it ends; the stretch that holds most text is the article.
+they dive, it ends; the stretch that holds most text is the article. <article> and
+<main> can only widen it.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 #: Neighbouring lines whose text lengths are added up.
 WINDOW = 3
-#: Outside a marked article, a text surges where a window reaches this share of the highest sum, or so many characters.
+#: A text surges where a window reaches this share of the highest sum, or so many characters.
 SURGE_SHARE, SURGE_CHARS = 0.15, 80
 
 BLOCKS = frozenset(
@@ -189,21 +190,23 @@ def article_span(lengths: np.ndarray, least: float) -> tuple[int, int]:
 
 
 def main_text(html: str | None) -> str:
-    """The article's blocks in page order, one per line; empty if the page has no text."""
+    """The article's blocks in page order, one per line; empty if the page has no text.
+
+    Links count as text only in a marked article (<article> or <main>). A marked article that the stretch found
+    reaches into is taken as a whole, and so are those beside it.
+    """
     lines = text_lines(html or "")
-    marked = any(place.article for *_, place in lines)
-    if marked:  # an article says itself where it starts and ends, so every line of it counts
-        lengths = np.array([len(t) * bool(place.article) for t, _, place in lines], np.int64)
-        full = np.flatnonzero(lengths)
-        lengths = lengths[full]
-        lines = [lines[i] for i in full]
-        least = 1.0
-    else:
-        lengths = np.array([n for _, n, _ in lines], np.int64)
-        highest = np.convolve(lengths, np.ones(WINDOW, np.int64)).max() if len(lengths) else 0
-        least = max(1.0, min(SURGE_SHARE * highest, SURGE_CHARS))
-    start, end = article_span(lengths, least) if len(lengths) else (0, 0)
-    return "\n".join(t for t, *_ in lines[start:end] if t)
+    if not lines:
+        return ""
+    places = [place for *_, place in lines]
+    lengths = np.array([len(text) if place.article else n for text, n, place in lines], np.int64)
+    highest = np.convolve(lengths, np.ones(WINDOW, np.int64)).max()
+    start, end = article_span(lengths, max(1.0, min(SURGE_SHARE * highest, SURGE_CHARS)))
+    beside = {id(place.article.parent) for place in places[start:end] if place.article}
+    wide = [i for i, (text, _, place) in enumerate(lines) if text and place.article and id(place.article.parent) in beside]
+    if wide:
+        start, end = min(start, wide[0]), max(end, wide[-1] + 1)
+    return "\n".join(text for text, *_ in lines[start:end] if text)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -138,6 +138,12 @@ def test_a_class_word_does_not_drop_an_article():
     assert main_text.main_text(unended) == "One\nTwo\nThree\nFour"
 
 
+def test_a_teaser_does_not_replace_the_story():
+    page = f"<div>{f'<p>{LINE}</p>' * 5}</div><p>1</p><p>2</p><p>3</p><p>4</p><article>Read this too</article>"
+    assert main_text.main_text(page).startswith("\n".join([LINE] * 5)) and "Read this too" not in main_text.main_text(page)
+    assert main_text.main_text(f"<article><p>Short.</p><p>{LINE}</p>{'<p>Yes.</p>' * 9}</article>").count("Yes.") == 9
+
+
 def test_classifiers_on_held_out_texts(spark):
     rng = random.Random(3)
     plain = lambda: " ".join(rng.choice(["river", "stone", "walks", "over", "quiet", "Green", "hills."]) for _ in range(60))
