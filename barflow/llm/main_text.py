@@ -3,8 +3,8 @@
 Markup is stripped to one line of text per block element, and page furniture
 (menus, forms, adverts and the like) to a blank line. The text lengths of every few
 neighbouring lines are added up. Where the sums surge, a text begins, and where
-they dive, it ends; the stretch that holds most text is the article. <article> and
-<main> can only widen it.
+they dive, it ends; stretches in one container are joined, and the one that holds
+most text is the article. <article> and <main> can only widen it.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = "script|style|noscript|template|svg|iframe|object|textarea|title|select|head"
 ARTICLES = frozenset(("article", "main"))
+#: Blocks that are parts of a text, not containers of their own.
+PARTS = frozenset("blockquote dd details dl dt fieldset figure form li ol p pre section table tbody td tfoot th thead tr ul".split())
 #: Elements whose end tag may be missing, and those that the next one ends; a list or table keeps its own.
 ENDED_BY_NEXT = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",), "a": ("a",)}
 LISTS = frozenset("ul ol menu dl table".split())
@@ -57,7 +59,7 @@ _HIDDEN = re.compile(r"\shidden(?=[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|display
 class Element:
     """An element of a page, with the text found in it."""
 
-    __slots__ = ("name", "rest", "parent", "kind", "box", "article", "text", "longest", "skipped")
+    __slots__ = ("name", "rest", "parent", "kind", "box", "article", "text", "lines", "longest", "skipped")
 
     def __init__(self, name: str, rest: str, parent: Element | None) -> None:
         self.name, self.rest, self.parent = name, rest, parent
@@ -66,7 +68,7 @@ class Element:
         #: The nearest furniture and the outermost marked article that hold this element or are it.
         self.box = self if self.kind else parent and parent.box
         self.article = parent.article if in_article else self if name in ARTICLES and not self.kind else None
-        self.text = self.longest = 0
+        self.text = self.lines = self.longest = 0
         self.skipped = False
 
 
@@ -105,6 +107,7 @@ def skip_furniture(elements: list[Element]) -> None:
             e.longest = max(e.longest, e.text)
         if e.parent:
             e.parent.text += e.text
+            e.parent.lines += e.lines
             e.parent.longest = max(e.parent.longest, e.longest)
     page = elements[0]
     for e in elements:
@@ -165,6 +168,9 @@ def text_lines(html: str) -> list[tuple[str, int, Element]]:
             elements.append(stack[-1])
             names[name] += 1
     add(html[at:])
+    for line in lines:
+        if any(not text.isspace() for text, *_ in line):
+            line[0][2].lines += 1
     skip_furniture(elements)
 
     found: list[tuple[str, int, Element]] = []
@@ -178,15 +184,43 @@ def text_lines(html: str) -> list[tuple[str, int, Element]]:
     return found
 
 
-def article_span(lengths: np.ndarray, least: float) -> tuple[int, int]:
-    """First and end line of the stretch with most text between a surge of the window sums and the next dive."""
+def same_container(one: Element, other: Element) -> bool:
+    """Whether two lines' elements lie in one container, or in neighbouring ones that start with the same tag."""
+
+    def containers(e: Element | None) -> list[Element]:
+        held = []
+        while e:
+            if e.lines > 1 and e.name not in PARTS:
+                held.append(e)
+            e = e.parent
+        return held
+
+    a, b = containers(one), containers(other)
+    if not a or not b or a[0] in b or b[0] in a:
+        return True
+    return a[0].parent is b[0].parent and (a[0].name, a[0].rest) == (b[0].name, b[0].rest)
+
+
+def article_span(lengths: np.ndarray, least: float, places: list[Element]) -> tuple[int, int]:
+    """First and end line of the stretch with most text between a surge of the window sums and a dive.
+
+    Stretches in one container are one text: what parts them is short lines, such as dialogue, or skipped furniture.
+    """
     sums = np.convolve(lengths, np.ones(WINDOW, np.int64))[WINDOW - 1 :]  # of each line and those after it
     within = np.concatenate(([False], (sums >= least) & (sums > 0), [False]))
     edges = np.flatnonzero(np.diff(within.astype(np.int8)))
-    spans = [(a, min(len(lengths), b + WINDOW - 1)) for a, b in zip(edges[::2], edges[1::2])]
+    spans: list[tuple[int, int]] = []
+    last = None
+    for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
+        b = min(len(lengths), b + WINDOW - 1)
+        long = a + np.flatnonzero(lengths[a:b] * WINDOW >= least)
+        if last is not None and same_container(places[last], places[long[0]]):
+            a = spans.pop()[0]
+        spans.append((a, b))
+        last = long[-1]
     start, end = max(spans, key=lambda s: lengths[s[0] : s[1]].sum(), default=(0, 0))
     full = np.flatnonzero(lengths[start:end])
-    return (start + full[0], start + full[-1] + 1) if len(full) else (0, 0)
+    return (start + int(full[0]), start + int(full[-1]) + 1) if len(full) else (0, 0)
 
 
 def main_text(html: str | None) -> str:
@@ -201,7 +235,7 @@ def main_text(html: str | None) -> str:
     places = [place for *_, place in lines]
     lengths = np.array([len(text) if place.article else n for text, n, place in lines], np.int64)
     highest = np.convolve(lengths, np.ones(WINDOW, np.int64)).max()
-    start, end = article_span(lengths, max(1.0, min(SURGE_SHARE * highest, SURGE_CHARS)))
+    start, end = article_span(lengths, max(1.0, min(SURGE_SHARE * highest, SURGE_CHARS)), places)
     beside = {id(place.article.parent) for place in places[start:end] if place.article}
     wide = [i for i, (text, _, place) in enumerate(lines) if text and place.article and id(place.article.parent) in beside]
     if wide:

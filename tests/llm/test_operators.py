@@ -144,6 +144,12 @@ def test_a_teaser_does_not_replace_the_story():
     assert main_text.main_text(f"<article><p>Short.</p><p>{LINE}</p>{'<p>Yes.</p>' * 9}</article>").count("Yes.") == 9
 
 
+@pytest.mark.parametrize("between", ["<p>Yes.</p><p>No.</p><p>Yes!</p><p>Oh.</p>", "<ul><li>a<li>b<li>c<li>d</ul>", "<div class=ad>Buy</div>text<div class=ad>Buy</div><div class=ad>Buy</div>"])
+def test_short_lines_do_not_split_an_article(between):
+    story = f"<p>{LINE}</p>" * 3
+    assert main_text.main_text(f"<body><div>{story}{between}{story}</div></body>").count(LINE) == 6
+
+
 def test_classifiers_on_held_out_texts(spark):
     rng = random.Random(3)
     plain = lambda: " ".join(rng.choice(["river", "stone", "walks", "over", "quiet", "Green", "hills."]) for _ in range(60))
