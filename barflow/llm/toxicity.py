@@ -61,9 +61,11 @@ def log_count_ratios(in_toxic: np.ndarray, in_clean: np.ndarray, toxic: int, cle
     return ratio
 
 
-def fit(rows: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, passes: int = 100, rate: float = 0.05, decay: float = 1e-3) -> Model:
-    """Logistic regression on n-gram presence times its log-count ratio; ``rows`` are distinct telling buckets of each text."""
+def fit(rows: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, stands_for: np.ndarray, passes: int = 100, rate: float = 0.05, decay: float = 1e-3) -> Model:
+    """Logistic regression on n-gram presence times its log-count ratio; ``rows`` are distinct telling buckets of each text,
+    and each text counts as the ``stands_for`` labelled ones it was drawn from."""
     toxic = np.asarray(toxic, float)
+    share = stands_for / stands_for.sum()
     flat, owner = np.concatenate(rows), np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
     used = np.flatnonzero(ratio)
     place = np.zeros(BUCKETS, np.int32)
@@ -74,7 +76,7 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, passes: in
     m, v = np.zeros(len(used) + 1), np.zeros(len(used) + 1)
     for t in range(1, passes + 1):
         z = np.bincount(owner, w[flat] * scale, minlength=len(rows)) + bias
-        off = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - toxic) / len(rows)
+        off = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - toxic) * share
         g = np.append(np.bincount(flat, off[owner] * scale, minlength=len(used)) + decay * w, off.sum())
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
         step = rate * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.99**t)) + 1e-6)
@@ -85,7 +87,7 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, passes: in
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", rows: int = FIT_ROWS) -> Model | None:
-    """Fit on about ``rows`` labelled documents of each class.
+    """Fit on about ``rows`` labelled documents of each class, weighted so that the classes keep their shares among all labels.
 
     ``labels`` holds ids and 0 or 1; an id with several labels counts as toxic if
     one says so. Spark counts the texts that hold each n-gram bucket; only these
@@ -94,6 +96,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """
     known = labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).cast("int").alias("toxic_label"))
     chosen = sampled(known.where("toxic_label = 1"), id_col, rows).unionByName(sampled(known.where("toxic_label = 0"), id_col, rows))
+    of_all, of_chosen = (dict(ids.groupBy("toxic_label").count().collect()) for ids in (known, chosen))
     texts = docs.where(F.length(text_col) > 0).select(id_col, text_col).join(F.broadcast(chosen), id_col)
     texts = staged(texts.select("toxic_label", text_col), "labelled")
     sizes = dict(texts.groupBy("toxic_label").count().collect())
@@ -107,7 +110,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     ratio = log_count_ratios(in_toxic, in_clean, sizes[1], sizes[0])
     telling = ratio != 0
     found = vectors(texts, text_col, lambda t: (lambda b: np.unique(b[telling[b]]))(ngram_buckets(t)), "int").toArrow()
-    return fit([v.values.to_numpy() for v in found["vector"]], found["toxic_label"].to_numpy(), ratio)
+    toxic = found["toxic_label"].to_numpy()
+    stands_for = np.where(toxic == 1, of_all[1] / of_chosen[1], of_all[0] / of_chosen[0])
+    return fit([v.values.to_numpy() for v in found["vector"]], toxic, ratio, stands_for)
 
 
 def toxicity_scores(docs: DataFrame, model: Model | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -169,6 +169,19 @@ def test_classifiers_on_held_out_texts(spark):
     assert quality.train(df, known.where("false")) is None and toxicity.train(df, known.where("false").select("doc_id", F.lit(1).alias("toxic"))) is None
 
 
+def test_toxicity_scores_do_not_depend_on_the_sample_size(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(4000):  # a tenth is rude; half of those, and one polite text in twenty, hold the telling word
+        rude = i % 10 == 0
+        words = [rng.choice(["river", "stone", "walks", "over", "quiet", "green", "hills"]) for _ in range(20)]
+        rows.append((i, " ".join(words + ["nitwit"] * (rng.random() < (0.5 if rude else 0.05))), int(rude)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    texts = [b"river stone walks over", b"river stone walks nitwit"]
+    whole, part = (toxicity.train(df, df.select("doc_id", "toxic"), rows=n).rate(texts) for n in (4000, 300))
+    assert np.abs(whole - part).max() < 0.15 and part[0] < 0.3 < part[1]
+
+
 def test_pipeline_keeps_clean_documents(spark):
     import corpus_pipeline
 
