@@ -182,6 +182,20 @@ def test_toxicity_scores_do_not_depend_on_the_sample_size(spark):
     assert np.abs(whole - part).max() < 0.15 and part[0] < 0.3 < part[1]
 
 
+def test_pipeline_drops_copies_where_ids_repeat_or_are_missing(spark):
+    import corpus_pipeline
+
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(5, one), (5, one), (3, two), (7, two), (7, three), (None, three), (None, one), (None, "alone"), (None, "alone"), (8, one + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    exact = corpus_pipeline.drop_copies(spark, docs, "")
+    assert {(r.doc_id, r.text) for r in exact.collect()} == {(5, one), (3, two), (7, three), (None, "alone"), (8, one + " more")} and exact.count() == 5
+    for left in exact, docs:
+        near = corpus_pipeline.drop_near_copies(spark, left, "")
+        assert near.columns == docs.columns
+        assert {tuple(r) for r in near.collect()} == {(5, one), (3, two), (7, three), (None, "alone")} and near.count() == 4
+
+
 def test_pipeline_keeps_clean_documents(spark):
     import corpus_pipeline
 
