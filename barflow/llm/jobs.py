@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import exact_duplicates, main_text, near_duplicates, packing, quality, toxicity, url_rules, vector_search, word_bpe
+from barflow.llm import exact_duplicates, main_text, near_duplicates, packing, personal_data, quality, toxicity, url_rules, vector_search, word_bpe
 from barflow.llm.linear_text import learned_from
 from barflow.llm.tokenizer_files import tokenizer_path
 from barflow.session import table_path
@@ -82,3 +82,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page."""
     return main_text.extract_main_text(read(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds e-mail and network addresses, card, phone, account and social security numbers."""
+    return personal_data.personal_data(read(spark, data_dir, "documents"))
