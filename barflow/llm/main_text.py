@@ -10,7 +10,7 @@ most text is the article. <article> and <main> can only widen it.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -37,6 +37,8 @@ PARTS = frozenset("blockquote dd details dl dt fieldset figure form li ol p pre
 ENDED_BY_NEXT = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",), "a": ("a",)}
 LISTS = frozenset("ul ol menu dl table".split())
 NONE: frozenset[str] = frozenset()
+#: Elements nested deeper hang on the one at this depth, as in browsers.
+DEEPEST = 500
 FURNITURE = frozenset("nav footer aside button dialog menu search".split())
 FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search form menu menubar dialog alert alertdialog".split())
 FURNITURE_WORDS = frozenset(
@@ -46,16 +48,35 @@ FURNITURE_WORDS = frozenset(
 )
 #: Names of what readers have written.
 READERS = frozenset("comment comments disqus".split())
-_TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<[!?][^>]*>|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-    re.S | re.I,
-)
+#: The rest of a tag: > may stand in quotes, unless a page has a quote that never ends.
+_QUOTED, _PLAIN = r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+", "[^>]*+"
+
+
+def _tokens(rest: str) -> re.Pattern[str]:
+    return re.compile(
+        rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})(?=[\s/>]){rest}>.*?(?:</(?P=raw)\s*+>|\Z)"
+        rf"|<[!?][^>]*+>|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>{rest})(?P<closed>>?)",
+        re.S | re.I,
+    )
+
+
+_TOKEN, _PLAIN_TOKEN = _tokens(_QUOTED), _tokens(_PLAIN)
 _NAMES = re.compile(r"(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _ROLE = re.compile(r"role\s*=\s*[\"']?([a-z]+)", re.I)
 _HIDDEN = re.compile(r"\shidden(?=[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
 
+def tokens(html: str) -> Iterator[re.Match[str]]:
+    """Tags, comments and elements without text, in one pass: what follows the last > is text, and quotes count until one never ends."""
+    at, end, pattern = 0, html.rfind(">") + 1, _TOKEN
+    while token := pattern.search(html, at, end):
+        if token["name"] and not token["closed"]:
+            pattern, at = _PLAIN_TOKEN, token.start()
+            continue
+        yield token
+        at = token.end()
+
+
 class Element:
     """An element of a page, with the text found in it."""
 
@@ -118,25 +139,27 @@ def skip_furniture(elements: list[Element]) -> None:
             e.skipped = bool(outer and outer.skipped) or not (most or holds_article)
 
 
+def groups(name: str) -> list[str | frozenset[str]]:
+    """The name itself and the sets of names that limit what an end tag closes."""
+    return [name, *(names for names in (LISTS, BLOCKS) if name in names)]
+
+
 def text_lines(html: str) -> list[tuple[str, int, Element]]:
     """The page's lines: text, its length outside links, and the element it stands in. Skipped furniture leaves a blank line."""
     page = Element("", "", None)
-    elements, stack, names = [page], [page], Counter()
+    elements, stack = [page], [page]
+    places: dict[str | frozenset[str], list[int]] = defaultdict(list)  # where in the stack the elements of a name or of these names are
     lines: list[list[tuple[str, bool, Element]]] = [[]]
     linked = False
 
     def end(wanted: tuple[str, ...], limits: frozenset[str]) -> None:
         """Close the innermost open element of these names, with all in it, unless a limit lies between."""
-        if not any(names[n] for n in wanted):
-            return
-        for i in range(len(stack) - 1, 0, -1):
-            if stack[i].name in wanted:
-                for e in stack[i:]:
-                    names[e.name] -= 1
-                del stack[i:]
-                return
-            if stack[i].name in limits:
-                return
+        inner = max((places[n][-1] for n in wanted if places[n]), default=0)
+        if inner and not (limits and places[limits] and places[limits][-1] > inner):
+            for e in stack[inner:]:
+                for held in groups(e.name):
+                    places[held].pop()
+            del stack[inner:]
 
     def add(text: str) -> None:
         if text:
@@ -145,7 +168,7 @@ def text_lines(html: str) -> list[tuple[str, int, Element]]:
                 stack[-1].text += len(text.strip())
 
     at = 0
-    for token in _TOKEN.finditer(html):
+    for token in tokens(html):
         add(html[at : token.start()])
         at = token.end()
         if not (name := token["name"]):
@@ -164,9 +187,10 @@ def text_lines(html: str) -> list[tuple[str, int, Element]]:
                 end(("p",), NONE)
             if name in ENDED_BY_NEXT:
                 end(ENDED_BY_NEXT[name], LISTS)
-            stack.append(Element(name, token["rest"], stack[-1]))
+            for held in groups(name):
+                places[held].append(len(stack))
+            stack.append(Element(name, token["rest"], stack[min(len(stack), DEEPEST) - 1]))
             elements.append(stack[-1])
-            names[name] += 1
     add(html[at:])
     for line in lines:
         if any(not text.isspace() for text, *_ in line):
