@@ -12,13 +12,14 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.tokenizer_files import byte_level_encoding
+from barflow.llm.tokenizer_files import byte_level_encoding, encode_text
 
 MARKS = ("<s>", "</s>", "[INST]", "[/INST]", "[TEXT]")
 REPLY = "assistant"
@@ -64,8 +65,9 @@ def format_turns(turns: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = byte_level_encoding(tokenizer)
+        encode = partial(encode_text, encoding, encoding.encode_ordinary)
         for batch in batches:
-            made = [format_turn(encoding.encode_ordinary, encoding.n_vocab, r or "", t or "") for r, t in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            made = [format_turn(encode, encoding.n_vocab, r or "", t or "") for r, t in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             ids, loss = pa.array([i for i, _ in made], pa.list_(pa.int32())), pa.array([m for _, m in made], pa.list_(pa.bool_()))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), ids, loss], names=["conv_id", "turn", "ids", "loss"])
 

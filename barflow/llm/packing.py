@@ -12,6 +12,7 @@ of that length.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.llm.tokenizer_files import byte_level_encoding
+from barflow.llm.tokenizer_files import byte_level_encoding, encode_text
 from barflow.session import staged
 
 CAPACITY = 1024
@@ -38,12 +39,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = byte_level_encoding(tokenizer)
+        encode = partial(encoding.encode, allowed_special="all")
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 owner, piece, start, length, ids = [], [], [], [], []
                 for i, text in enumerate(part.column(1).to_pylist()):
-                    tokens = np.array([*encoding.encode(text or "", allowed_special="all"), END_ID], "<u4")
+                    tokens = np.array([*encode_text(encoding, encode, text or ""), END_ID], "<u4")
                     cuts = [0, *range(len(tokens) - (len(tokens) - 1) // capacity * capacity, len(tokens) + 1, capacity)]
                     for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                         owner.append(i), piece.append(k), start.append(a), length.append(b - a), ids.append(tokens[a:b].tobytes())
