@@ -76,7 +76,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the rules allow or block every page's URL."""
-    return url_rules.judge_urls(read(spark, data_dir, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+    return url_rules.judge_urls(read(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
