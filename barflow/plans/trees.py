@@ -173,6 +173,13 @@ def score_bars(features: DataFrame, path: str) -> DataFrame:
     return scored.select(*KEYS, "trade_date", "prediction", class_name("prediction", 3).alias("predicted_name"), "probability")
 
 
+def saved_forecast(spark: SparkSession, data_dir: str) -> str:
+    """Fit the forecast tree and save it to a new folder, which is returned."""
+    path = scratch_path(spark, "direction-tree")
+    save_model(fitted_forecast(spark, data_dir)[1], path)
+    return path
+
+
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the forecast tree and score the bars that arrived after training with what was saved."""
     rows, model = fitted_forecast(spark, data_dir)

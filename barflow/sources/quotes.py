@@ -148,14 +148,9 @@ def _text_order() -> Column:
     )
 
 
-def current_lines(raw: DataFrame) -> DataFrame:
-    """The current raw line of every (symbol, venue, trade_date) whose day parses.
-
-    Only the key is parsed before the shuffle; repeated and superseded lines
-    collapse in the map-side partial aggregation, and the numbers of the
-    winners alone are parsed afterwards.
-    """
-    keyed = raw.select(
+def keyed_lines(raw: DataFrame) -> DataFrame:
+    """Raw lines with their series and trading day parsed, null for a bad day."""
+    return raw.select(
         F.upper(F.trim("symbol")).alias("symbol"),
         "venue",
         parse_trade_date(F.col("quote_date")).alias("trade_date"),
@@ -167,17 +162,23 @@ def current_lines(raw: DataFrame) -> DataFrame:
         "high",
         "low",
     )
-    return keyed.filter(F.col("trade_date").isNotNull()).groupBy(*SERIES_KEYS, "trade_date").agg(
-        F.max(_text_order()).alias("cur")
-    )
 
 
-def clean_quotes(raw: DataFrame) -> DataFrame:
-    """One clean bar per (symbol, venue, trade_date) from raw quote lines.
+def current_lines(raw: DataFrame) -> DataFrame:
+    """The current raw line of every (symbol, venue, trade_date) whose day parses.
 
-    A day keeps its bar only when all five numbers of its current line parse.
+    Only the key is parsed before the shuffle; repeated and superseded lines
+    collapse in the map-side partial aggregation, and the numbers of the
+    winners alone are parsed afterwards.
     """
-    bars = current_lines(raw).select(
+    return keyed_lines(raw).filter(F.col("trade_date").isNotNull()).groupBy(*SERIES_KEYS, "trade_date").agg(
+        F.max(_text_order()).alias("cur")
+    )
+
+
+def bars_of(current: DataFrame) -> DataFrame:
+    """The bars of current lines whose five numbers all parse."""
+    bars = current.select(
         *SERIES_KEYS,
         "trade_date",
         parse_decimal("cur.open").alias("open"),
@@ -196,6 +197,14 @@ def clean_quotes(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_quotes(raw: DataFrame) -> DataFrame:
+    """One clean bar per (symbol, venue, trade_date) from raw quote lines.
+
+    A day keeps its bar only when all five numbers of its current line parse.
+    """
+    return bars_of(current_lines(raw))
+
+
 def ingest_quotes(spark: SparkSession, path: str) -> DataFrame:
     return clean_quotes(read_quotes(spark, path))
 

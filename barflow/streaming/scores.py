@@ -1,8 +1,8 @@
-"""Streaming pairing of model scores with outcomes.
+"""Model scores paired with outcomes as they arrive.
 
-Scores stream in; each micro-batch merges its rows into a bucketed table of
-current scores (latest ``scored_at``, then highest ``score_id``), and the
-outcomes of the touched buckets are recomputed against the fixed bar table.
+Structured Streaming's state holds the current score of every model, symbol and
+day (latest ``scored_at``, then highest ``score_id``). A batch pairs the scores that
+it changed with the fixed bar table.
 """
 
 from __future__ import annotations
@@ -12,41 +12,32 @@ from pyspark.sql import functions as F
 
 from barflow.plans.bars import bars as load_bars
 from barflow.plans.signals import outcomes_from
-from barflow.session import scratch_path
+from barflow.session import scratch_path, staged
 from barflow.sources.scores import SCORE_KEYS, SCORE_SCHEMA
-from barflow.streaming.upsert import BucketStore
+from barflow.streaming.changes import ChangeTable
+from barflow.streaming.quotes import caught_up
 
 
-def _combine(df: DataFrame) -> DataFrame:
-    pick = F.struct("scored_at", "score_id", "predicted", "probability")
-    out = df.groupBy("bucket", *SCORE_KEYS).agg(F.max(pick).alias("s"))
-    return out.select("bucket", *SCORE_KEYS, "s.scored_at", "s.score_id", "s.predicted", "s.probability")
+def outcome_table(root: str) -> ChangeTable:
+    return ChangeTable(f"{root}/outcomes", tuple(SCORE_KEYS))
 
 
-def run_score_stream(
-    spark: SparkSession, source: str, bars: DataFrame, root: str, buckets: int = 16, file_glob: str | None = None
-) -> None:
+def run_score_stream(spark: SparkSession, source: str, bars: DataFrame, root: str, file_glob: str | None = None) -> None:
     """Read score files under ``source`` until caught up; the same ``root`` resumes an earlier call."""
-    store = BucketStore(spark, root, buckets)
+    reader = spark.readStream.schema(SCORE_SCHEMA).option("maxFilesPerTrigger", 1)
+    scores = (reader.option("pathGlobFilter", file_glob) if file_glob else reader).parquet(source)
+    current = scores.groupBy(*SCORE_KEYS).agg(F.max(F.struct("scored_at", "score_id", "predicted", "probability")).alias("s")).select(*SCORE_KEYS, "s.*")
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if store.applied(batch_id):
-            return
-        entries, current, touched = store.merge("current_scores", batch, SCORE_KEYS, _combine)
-        paired = outcomes_from(current.drop("bucket"), bars).drop("close").withColumn("bucket", store.bucket_of(SCORE_KEYS))
-        store.commit(batch_id, entries + store.write("outcomes", paired, touched)[0])
+    def save(changed: DataFrame, batch_id: int) -> None:
+        changed = staged(changed, "batch")
+        outcome_table(root).append(changed, outcomes_from(changed, bars).drop("close"), batch_id)
 
-    reader = spark.readStream.schema(SCORE_SCHEMA).option("maxFilesPerTrigger", 1)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    stream = reader.parquet(source)
-    q = stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
-    q.awaitTermination()
+    caught_up(current.writeStream.outputMode("update").foreachBatch(save).option("checkpointLocation", f"{root}/progress"))
 
 
 def streamed_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """The paired scores of the stream in ``root``."""
-    return BucketStore(spark, root).read("outcomes").drop("bucket")
+    return outcome_table(root).read(spark)
 
 
 def score_outcome_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -4,15 +4,18 @@ import tempfile
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from barflow.plans import bars as B
 from barflow.plans import quotes as Q
 from barflow.plans import signals as SG
+from barflow.plans import trees as TR
 from barflow.streaming import quotes as QS
 from barflow.streaming import scores as SS
 from barflow.session import table_path
 from barflow.sources.quotes import QUOTE_SCHEMA, quarantine, read_quotes
-from barflow.streaming.upsert import BucketStore
+from barflow.streaming.changes import ChangeTable
 from tests.conftest import normalize, sf_dir
 
 
@@ -29,19 +32,19 @@ def _split_source(spark, name, order, parts=4):
     return folder
 
 
-def _stopping_commit(monkeypatch, after: bool):
-    """Make the second batch's first commit fail, before or after it reaches the log."""
-    commit, calls = BucketStore.commit, []
+def _stopping_append(monkeypatch, after: bool):
+    """Make the second batch's first append fail, before or after it is written."""
+    append, calls = ChangeTable.append, []
 
-    def stop(store, batch_id, entries):
+    def stop(table, touched, rows, batch_id):
         calls.append(batch_id)
         if len(calls) != 2:
-            return commit(store, batch_id, entries)
+            return append(table, touched, rows, batch_id)
         if after:
-            commit(store, batch_id, entries)
+            append(table, touched, rows, batch_id)
         raise RuntimeError("stopped for the test")
 
-    monkeypatch.setattr(BucketStore, "commit", stop)
+    monkeypatch.setattr(ChangeTable, "append", stop)
     return calls
 
 
@@ -49,19 +52,33 @@ def _stopping_commit(monkeypatch, after: bool):
 def test_quote_stream_stopped_in_a_batch_equals_batch_job(spark, monkeypatch, after):
     src = _split_source(spark, "quote_history", "loaded_at")
     root = tempfile.mkdtemp(prefix="barflow-qs-")
-    calls = _stopping_commit(monkeypatch, after)
+    calls = _stopping_append(monkeypatch, after)
     with pytest.raises(StreamingQueryException):
-        QS.run_quote_stream(spark, src + "/*", root, with_labels=True)
-    QS.run_quote_stream(spark, src + "/*", root, with_labels=True)
-    assert calls == ([0, 1, 2, 3] if after else [0, 1, 1, 2, 3])
-    bars = Q.quote_ingest(spark, sf_dir())
-    assert normalize(QS.streamed_bars(spark, root).collect()) == normalize(bars.collect())
-    assert normalize(QS.streamed_labels(spark, root).collect()) == normalize(QS.labels_of(bars).collect())
+        QS.run_quote_stream(spark, src + "/*", root)
+    QS.run_quote_stream(spark, src + "/*", root)
+    assert calls == [0, 1, 1, 2, 3]
+    assert normalize(QS.streamed_bars(spark, root).collect()) == normalize(Q.quote_ingest(spark, sf_dir()).collect())
     raw = read_quotes(spark, table_path(sf_dir(), "quote_history"))
     assert QS.quarantined_lines(spark, root).count() == quarantine(raw).count()
-    with pytest.raises(StreamingQueryException, match="buckets"):
-        spark.createDataFrame([], raw.schema).coalesce(1).write.parquet(src + "/late")
-        QS.run_quote_stream(spark, src + "/*", root, buckets=8)
+
+
+def test_labels_and_signals_equal_batch_jobs_in_any_order_of_lines(spark, monkeypatch):
+    src = _split_source(spark, "quote_history", F.xxhash64("quote_date", "loaded_at"), parts=3)
+    _stopping_append(monkeypatch, after=True)
+    root = tempfile.mkdtemp(prefix="barflow-ls-")
+    with pytest.raises(StreamingQueryException):
+        QS.run_series_stream(spark, src + "/*", root, QS.labels_of)
+    QS.run_series_stream(spark, src + "/*", root, QS.labels_of)
+    bars = Q.quote_ingest(spark, sf_dir())
+    assert normalize(QS.derived_rows(spark, root).collect()) == normalize(QS.labels_of(bars).collect())
+
+    model_path, root = TR.saved_forecast(spark, sf_dir()), tempfile.mkdtemp(prefix="barflow-ss-")
+    model = TR.load_model(model_path)
+    QS.run_series_stream(spark, src + "/*", root, lambda bars: QS.signals_of(bars, model))
+    scored = TR.score_bars(Q.basic_feature_set(spark, sf_dir()), model_path).withColumnRenamed("predicted_name", "class_name")
+    newest = Window.partitionBy("symbol", "venue").orderBy(F.desc("trade_date"))
+    want = scored.withColumn("place", F.row_number().over(newest)).where("place = 1").drop("place")
+    assert normalize(QS.derived_rows(spark, root).select(want.columns).collect()) == normalize(want.collect())
 
 
 def test_correction_that_empties_a_series_removes_its_bars_and_labels(spark):
@@ -72,8 +89,9 @@ def test_correction_that_empties_a_series_removes_its_bars_and_labels(spark):
     src, root = tempfile.mkdtemp(prefix="barflow-src-"), tempfile.mkdtemp(prefix="barflow-qs-")
     for rows, left in ([line], 1), ([bad], 0):
         spark.createDataFrame(rows, QUOTE_SCHEMA).coalesce(1).write.parquet(f"{src}/part{left}")
-        QS.run_quote_stream(spark, src + "/*", root, with_labels=True)
-        assert QS.streamed_bars(spark, root).count() == QS.streamed_labels(spark, root).count() == left
+        QS.run_quote_stream(spark, src + "/*", root)
+        QS.run_series_stream(spark, src + "/*", root, QS.labels_of)
+        assert QS.streamed_bars(spark, root).count() == QS.derived_rows(spark, root).count() == left
 
 
 def test_score_stream_equals_batch(spark):
