@@ -8,7 +8,8 @@ one whose prefix ends earlier keeps a pivot in the other's prefix.
 
 The place of a pivot limits where to look for it. If the edit comes after the
 first pivot, both words agree up to and including that pivot; otherwise they
-agree from the second pivot on. So one join on these common parts finds all pairs.
+agree from the second pivot on. On the edit's side, they still agree in the first or
+in the last signs. So one join on these common parts finds all pairs, and few others.
 """
 
 from __future__ import annotations
@@ -58,18 +59,34 @@ def prefix_and_pivots(word: str, counts: np.ndarray) -> tuple[list[int], int, in
     return prefix, best[1], best[2]
 
 
+def common_parts(kept: str, rest: str, signs: int = 2) -> list[str]:
+    """What a word has in common with every other one that agrees in ``kept`` and is one edit away in ``rest``: one of these parts at least.
+
+    The edit leaves the first or the last signs of the rest alone. Short rests need not hold both, so they go by ``kept`` alone.
+    """
+    parts = [kept] if len(rest) <= 2 * signs else []
+    return parts + [f"{kept} {rest[:signs]}", f"{kept}  {rest[-signs:]}"] if len(rest) >= 2 * signs else parts
+
+
 def grams_of(words: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Keys of every word: the parts up to a bigram ("<") and from it on (">"), once for its pivots and once for its prefix."""
+    """Keys of every word: common parts for edits after a bigram ("<") and before it (">"), once for its pivots and once for its prefix."""
+
+    def after(word: str, i: int) -> list[str]:
+        return common_parts("<" + word[: i + 2], word[i + 2 :])
+
+    def before(word: str, i: int) -> list[str]:
+        return common_parts(">" + word[i:], word[:i])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at, keys, pivotal = [], [], []
             for i, word in enumerate(batch.column(0).to_pylist()):
                 prefix, a, b = prefix_and_pivots(word, counts)
-                found = ["<" + word[: a + 2], ">" + word[b:], *("<" + word[: p + 2] for p in prefix), *(">" + word[p:] for p in prefix)]
-                at += [i] * len(found)
-                keys += found
-                pivotal += [True, True] + [False] * (len(found) - 2)
+                own = after(word, a) + before(word, b)
+                others = [key for p in prefix for key in after(word, p) + before(word, p)]
+                at += [i] * (len(own) + len(others))
+                keys += own + others
+                pivotal += [True] * len(own) + [False] * len(others)
             rows = batch.take(pa.array(at, pa.int64()))
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(keys, pa.string()), pa.array(pivotal, pa.bool_())], names=["word", "n", "key", "pivotal"])
 
