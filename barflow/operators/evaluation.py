@@ -221,7 +221,7 @@ def score_points(df: DataFrame) -> DataFrame:
     totals = per.groupBy("model_name").agg(F.sum("pos").alias("pos_total"), F.sum("neg").alias("neg_total"))
     per = per.withColumn("one", F.lit(1))
     run = running_totals(per, ["model_name"], "p", {"tp": "pos", "fp": "neg", "point": "one"}, descending=True)
-    return run.join(totals, on="model_name").select(
+    return run.join(F.broadcast(totals), on="model_name").select(  # one row per model
         "model_name",
         F.col("point").cast("int").alias("point"),
         F.col("p").alias("threshold"),
@@ -430,7 +430,8 @@ def equal_width_histogram(
     x, lo, w = F.col(value), F.col("_lo"), F.col("_w")
     b0 = F.floor((x - lo) / w).cast("int")
     b1 = F.when(x >= lo + (b0 + 1).cast("double") * w, b0 + 1).when(x < lo + b0.cast("double") * w, b0 - 1).otherwise(b0)
-    binned = v.join(rng, on=group).withColumn(bin_col, F.least(F.greatest(b1, F.lit(0)), F.lit(bins - 1)))
+    # one row per group; groups are models or columns, of which there are few
+    binned = v.join(F.broadcast(rng), on=group).withColumn(bin_col, F.least(F.greatest(b1, F.lit(0)), F.lit(bins - 1)))
     counts = binned.groupBy(*group, bin_col).agg(F.count(F.lit(1)).alias("count"))
     grid = rng.withColumn(bin_col, F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     return grid.join(counts, on=[*group, bin_col], how="left").select(
@@ -456,8 +457,9 @@ def qq_points(df: DataFrame, rows_per_chunk: int = 100_000) -> DataFrame:
     r = residuals(df)
     per_value = r.groupBy("model_name", "residual").agg(F.count(F.lit(1)).alias("c"))
     run = running_totals(per_value, ["model_name"], "residual", {"upto": "c"})
-    n = F.sum("c").over(Window.partitionBy("model_name"))
-    run = run.withColumn("n", n).withColumn("start", (F.col("upto") - F.col("c")).cast("long"))
+    sizes = per_value.groupBy("model_name").agg(F.sum("c").alias("n"))
+    run = run.join(F.broadcast(sizes), "model_name")  # one row per model
+    run = run.withColumn("start", (F.col("upto") - F.col("c")).cast("long"))
     chunks = run.withColumn(
         "chunk", F.explode(F.sequence(F.lit(0), ((F.col("c") - 1) / F.lit(rows_per_chunk)).cast("long")))
     )
@@ -486,7 +488,7 @@ def qq_points(df: DataFrame, rows_per_chunk: int = 100_000) -> DataFrame:
         F.when(F.col("_m") > 1, F.col("slope")).alias("slope"),
         F.when(F.col("_m") > 1, F.col("intercept")).alias("intercept"),
     )
-    return pts.join(line, on="model_name").select(
+    return pts.join(F.broadcast(line), on="model_name").select(
         "model_name", "i", "position", "theoretical", "sample", "slope", "intercept"
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barflow.operators import augment as A
 from barflow.operators import profile as prof
 from barflow.plans.bars import bars
+from barflow.session import scratch_path
 from barflow.sources.files import write_csv
 
 DEFAULT_SEED = 7
@@ -38,8 +39,10 @@ def trend_bars(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) ->
 def bar_augmentation(
     spark: SparkSession, data_dir: str, target: int = 2000, method: str = "mixed", seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Every bar series enlarged to the target size with synthetic bars of four methods."""
-    return A.augment(bars(spark, data_dir), target, method, seed)
+    """Every bar series enlarged to the target size with synthetic bars of four methods, written as a CSV folder too."""
+    enlarged = A.augment(bars(spark, data_dir), target, method, seed)
+    write_augmented(enlarged, scratch_path(spark, "augmented-csv"))
+    return enlarged
 
 
 def write_augmented(augmented: DataFrame, path: str) -> None:

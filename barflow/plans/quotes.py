@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from barflow.functions.columns import safe_div
 from barflow.operators.features import feature_set, incomplete_rows
+from barflow.operators.pair_correlation import pair_correlations
 from barflow.operators.series import index_series
-from barflow.session import table_path
+from barflow.session import staged, table_path
+from barflow.sources import quotes as Q
 from barflow.sources.quotes import distinct_bad_lines, ingest_quotes, ingest_report, quarantine, read_quotes, series_health
 
 KEYS = ["symbol", "venue"]
@@ -17,8 +21,23 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean typed bar per symbol, venue and trading day from the latest delivery."""
-    return clean_bars(spark, data_dir)
+    """One clean typed bar per symbol, venue and trading day from the latest delivery; every run writes a table of its own."""
+    return staged(clean_bars(spark, data_dir), "clean-bars")
+
+
+def bar_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each clean bar with the time it was current, as a table of its own."""
+    versions = Q.bar_versions(read_quotes(spark, table_path(data_dir, "quote_history")))
+    return staged(versions, "bar-versions").select(*KEYS, "trade_date", "known_from", "known_to", "open", "high", "low", "close", "volume")
+
+
+def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the daily returns of every two series move together."""
+    before = F.lag("close").over(Window.partitionBy(*KEYS).orderBy("trade_date"))
+    returns = clean_bars(spark, data_dir).select(*KEYS, "trade_date", (safe_div("close", before) - 1).alias("ret"))
+    pairs = pair_correlations(returns, KEYS, "trade_date", "ret")
+    sides = [F.col(f"{side}.{key}").alias(f"{key}_{side}") for side in ("a", "b") for key in KEYS]
+    return pairs.select(*sides, F.col("common").alias("common_days"), "corr")
 
 
 def quarantined_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +47,7 @@ def quarantined_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct bad quote line with its bad columns and source file, for the feed to correct and send again."""
-    return distinct_bad_lines(read_quotes(spark, table_path(data_dir, "quote_history")))
+    return staged(distinct_bad_lines(read_quotes(spark, table_path(data_dir, "quote_history"))), "bad-lines")
 
 
 def quote_load_report(spark: SparkSession, data_dir: str) -> DataFrame:

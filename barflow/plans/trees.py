@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.functions.columns import class_name
+from barflow.functions.columns import DIRECTION_NAMES, class_name, series_window
 from barflow.models import tree as T
 from barflow.operators import splits as S
 from barflow.operators.augment import augment
-from barflow.operators.features import BASIC_FEATURES, EXTENDED_FEATURES, complete
+from barflow.operators.features import BASIC_FEATURES, EXTENDED_FEATURES, complete, feature_set, missing_by_column
 from barflow.operators.indicators import with_indicators
 from barflow.operators.series import index_series
 from barflow.plans import quotes as Q
@@ -21,6 +22,7 @@ from barflow.session import scratch_path, staged
 
 KEYS = ["symbol", "venue"]
 FIT_THREADS = 4
+_log = logging.getLogger(__name__)
 
 
 def _split(features: DataFrame, train: float) -> DataFrame:
@@ -130,8 +132,8 @@ def summarize_folds(scores: DataFrame) -> DataFrame:
     )
 
 
-def compare_strategies(spark: SparkSession, indexed: DataFrame) -> DataFrame:
-    """Mean accuracy of the tree on the 24 extended features under five validation strategies.
+def strategy_scores(spark: SparkSession, indexed: DataFrame) -> dict[str, DataFrame]:
+    """Fold scores of the tree on the 24 extended features under five validation strategies.
 
     ``indexed`` is a stored table of series numbered by ``index_series``.
     """
@@ -142,9 +144,13 @@ def compare_strategies(spark: SparkSession, indexed: DataFrame) -> DataFrame:
         "rolling_window": S.rolling_roles(indexed),
         "expanding_window": S.expanding_roles(indexed),
     }
+    return {name: fold_scores(spark, folds, EXTENDED_FEATURES) for name, folds in strategies.items()}
+
+
+def compare_strategies(spark: SparkSession, indexed: DataFrame) -> DataFrame:
+    """Mean accuracy of the tree on the 24 extended features under five validation strategies."""
     rows = []
-    for name, folds in strategies.items():
-        scores = fold_scores(spark, folds, EXTENDED_FEATURES)
+    for name, scores in strategy_scores(spark, indexed).items():
         sums = scores.agg(F.coalesce(F.sum("train_rows"), F.lit(0)).alias("train"), F.coalesce(F.sum("test_rows"), F.lit(0)).alias("test"))
         mean = summarize_folds(scores).first()
         rows.append((name, mean["folds"], *sums.first(), mean["mean_accuracy"], mean["std_accuracy"]))
@@ -158,6 +164,68 @@ def direction_tree_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_strategies(spark, staged(index_series(Q.extended_feature_set(spark, data_dir), KEYS), "fold-features"))
 
 
+def strategy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What lies behind the comparison of strategies: missing values, lost rows, every fold, and the signals and importances of the 80/20 tree."""
+    bars = staged(with_indicators(Q.clean_bars(spark, data_dir), KEYS).select(*KEYS, "trade_date", *EXTENDED_FEATURES, F.col("direction").alias("label")), "indicators")
+    missing = missing_by_column(bars, [*EXTENDED_FEATURES, "label"]).collect()  # one row per column
+    rows = [("missing", r["column_name"], r["missing_count"], 100.0 * r["missing_count"] / r["rows"]) for r in missing if r["missing_count"]]
+    rows += [("lost", "all", r["rows_lost"], 100.0 * r["rows_lost"] / r["rows"]) for r in missing[:1] if r["rows"]]
+
+    indexed = staged(index_series(bars.dropna(subset=[*EXTENDED_FEATURES, "label"]), KEYS), "fold-features")
+    for name, scores in strategy_scores(spark, indexed).items():
+        for j, r in enumerate(scores.orderBy("fold").collect()):
+            rows += [("train", f"{name}_{j}", r["train_rows"], None), ("accuracy", f"{name}_{j}", r["test_rows"], r["accuracy"])]
+
+    split = S.time_roles(indexed, 0.8)
+    train = split.filter(F.col("role") == "train")
+    model, trained = T.fit_tree(train, EXTENDED_FEATURES), train.count()
+    tested = T.score_tree(model, split.filter(F.col("role") == "test"), ["label"])
+    hits = {r["prediction"]: r for r in tested.groupBy("prediction").agg(F.count("*").alias("n"), F.count_if(F.col("label") == F.col("prediction")).alias("right")).collect()}
+    total = sum(r["n"] for r in hits.values())
+    for code, name in enumerate(DIRECTION_NAMES):
+        n, right = (hits[code]["n"], hits[code]["right"]) if code in hits else (0, 0)
+        rows += [("signal_share", name, total, n / total if total else None), ("hit_rate", name, total, right / n if n else None)]
+    rows += [("importance", feature, trained, float(value)) for feature, value in T.importances(model, EXTENDED_FEATURES)]
+    return spark.createDataFrame(rows, "section string, item string, rows bigint, value double")
+
+
+def date_cuts(rows: DataFrame, folds: int) -> list:
+    """For i from 1 to ``folds``, the earliest date with at least i / (folds + 1) of the rows dated before it; None if there is none."""
+    days = rows.groupBy("trade_date").count().orderBy("trade_date").collect()  # one row per trading day
+    total, before, cuts = sum(d["count"] for d in days), 0, []
+    for day in days:
+        while len(cuts) < folds and before * (folds + 1) >= (len(cuts) + 1) * total:
+            cuts.append(day["trade_date"])
+        before += day["count"]
+    return cuts + [None] * (folds - len(cuts))
+
+
+def walk_forward_signals(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Each later bar's direction by a tree that learnt only from labels known before its fold.
+
+    All series share the cut dates. A label is known once the next bar of its
+    series is in, so rows whose next bar is dated at the cut or later don't train.
+    Cuts, rows and accuracy of each fold are logged.
+    """
+    bars = Q.clean_bars(spark, data_dir)
+    following = bars.select(*KEYS, "trade_date", F.lead("trade_date").over(series_window(KEYS, "trade_date")).alias("next_date"))
+    rows = staged(feature_set(bars, "basic", KEYS).join(following, [*KEYS, "trade_date"]), "walk-forward")
+    cuts = [*date_cuts(rows, folds), None]
+    out = spark.createDataFrame([], "symbol string, venue string, trade_date date, fold int, label int, prediction int, probability array<double>")
+    for i, (start, end) in enumerate(zip(cuts, cuts[1:]), 1):
+        if start is None or start == end:
+            continue
+        train = rows.filter(F.col("next_date") < F.lit(start))
+        tested = rows.filter((F.col("trade_date") >= F.lit(start)) & (F.lit(True) if end is None else F.col("trade_date") < F.lit(end)))
+        if train.isEmpty():
+            continue
+        scored = T.score_tree(T.fit_tree(train, BASIC_FEATURES), tested, [*KEYS, "trade_date", F.lit(i).alias("fold"), "label"])
+        n, right = scored.agg(F.count("*"), F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()
+        _log.info("fold %d from %s: %d training rows, %d test rows, accuracy %s", i, start, train.count(), n, right)
+        out = out.unionByName(scored)
+    return out
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     """Write the tree to a new folder."""
     model.save(path)

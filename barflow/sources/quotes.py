@@ -13,7 +13,9 @@ they travel, however many there are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
@@ -176,8 +178,8 @@ def current_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def bars_of(current: DataFrame) -> DataFrame:
-    """The bars of current lines whose five numbers all parse."""
+def bars_of(current: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """The bars of current lines whose five numbers all parse, with the columns ``more``."""
     bars = current.select(
         *SERIES_KEYS,
         "trade_date",
@@ -187,6 +189,7 @@ def bars_of(current: DataFrame) -> DataFrame:
         parse_decimal("cur.close_last").alias("close"),
         parse_whole("cur.volume").alias("volume"),
         F.col("cur.loaded_at").alias("loaded_at"),
+        *more,
     )
     return bars.filter(
         F.col("open").isNotNull()
@@ -271,9 +274,18 @@ def series_health(raw: DataFrame) -> DataFrame:
     )
 
 
-def write_clean_bars(bars: DataFrame, path: str) -> None:
-    """Write the clean bar table; a rerun replaces it, so it never holds a bar twice."""
-    bars.write.mode("overwrite").parquet(path)
+def bar_versions(raw: DataFrame) -> DataFrame:
+    """Every version of each clean bar, with the time from which and until which it was current.
+
+    At any past moment, the versions current then are the clean bars of the lines
+    delivered by then. A bad line ends the version before it and has none of its own.
+    """
+    days = [*SERIES_KEYS, "trade_date"]
+    keyed = keyed_lines(raw).filter(F.col("trade_date").isNotNull())
+    winners = keyed.groupBy(*days, F.col("loaded_at").alias("known_from")).agg(F.max(_text_order()).alias("cur"))
+    until = F.lead("known_from").over(Window.partitionBy(*days).orderBy("known_from"))
+    spans = winners.select(F.col("known_from").alias("loaded_at"), until.alias("known_to"), *days, "cur")
+    return bars_of(spans, ["known_to"]).withColumnRenamed("loaded_at", "known_from")
 
 
 def distinct_bad_lines(raw: DataFrame) -> DataFrame:

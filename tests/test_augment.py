@@ -78,3 +78,14 @@ def test_augment_rejects_bad_arguments(spark):
         A.augment(bars(spark, sf_dir()), 10, "magic", 1)
     with pytest.raises(ValueError):
         A.augment(bars(spark, sf_dir()), 10, "mixed", None)
+
+
+def test_comparison_equals_pandas(spark):
+    out = P.augmentation_comparison(spark, sf_dir("sf0.001")).toPandas().set_index(["symbol", "column_name"])
+    bars = A.complete_bars(P.bars(spark, sf_dir("sf0.001"))).toPandas()
+    enlarged = A.augment(P.bars(spark, sf_dir("sf0.001")), 2000, "mixed", P.DEFAULT_SEED).toPandas()
+    for side, rows in ("original", bars), ("augmented", enlarged):
+        for (symbol, column), r in out.iterrows():
+            x = rows.loc[rows.symbol == symbol, column].astype(float)
+            assert r[f"{side}_rows"] == len(x) and math.isclose(r[f"{side}_mean"], x.mean(), rel_tol=1e-9) and math.isclose(r[f"{side}_std"], x.std(), rel_tol=1e-9)
+    assert (out.mean_diff == (out.augmented_mean - out.original_mean).abs()).all()
