@@ -3,11 +3,12 @@
 Texts known to be good are the positives; all other web text is unlabelled,
 good and bad mixed. The classifier minimises the non-negative unbiased risk,
 which needs no negatives but the share of good texts among the unlabelled ones.
-That share is estimated from the scores of a first fit.
+That share is estimated from the scores that a first fit gives to all of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -94,36 +95,40 @@ def descend(good: np.ndarray, mixed: np.ndarray, prior: float, passes: int = 600
     return w
 
 
-def estimated_prior(good: np.ndarray, mixed: np.ndarray) -> float:
-    """Share of good texts among mixed ones, from scores of both.
+def estimated_prior(good: np.ndarray, count_above: Callable[[np.ndarray], tuple[np.ndarray, int]]) -> float:
+    """Share of good texts among mixed ones, from the good ones' scores and a count of mixed texts at or above given cuts.
 
     Above any cut, the mixed texts hold at least the good ones' share of their
     own; the cut with the smallest ratio, allowing for chance, bounds it best.
     """
     cuts = np.quantile(good, np.linspace(0.01, 0.9, 60))
     above_good = np.array([(good >= c).mean() for c in cuts])
-    above_mixed = np.array([(mixed >= c).mean() for c in cuts])
-    slack = np.sqrt(np.log(40) / 2) * (1 / np.sqrt(len(good)) + 1 / np.sqrt(len(mixed)))
-    best = np.argmin((above_mixed + slack) / above_good)
-    return float(np.clip(above_mixed[best] / above_good[best], 0.01, 0.99))
+    above, mixed = count_above(cuts)
+    slack = np.sqrt(np.log(40) / 2) * (1 / np.sqrt(len(good)) + 1 / np.sqrt(mixed))
+    best = np.argmin((above / mixed + slack) / above_good)
+    return float(np.clip(above[best] / mixed / above_good[best], 0.01, 0.99))
 
 
-def fit(g: np.ndarray, u: np.ndarray) -> Model:
-    """Fit on features of trusted good texts and of unlabelled ones; half of each are kept for the estimate of the prior."""
+def fit(g: np.ndarray, u: np.ndarray, count_above: Callable[[Model, np.ndarray], tuple[np.ndarray, int]]) -> Model:
+    """Fit on features of trusted good texts and of unlabelled ones; half of the good ones are kept for the estimate of the prior.
+
+    ``count_above`` tells how many of all mixed texts a model scores at or above each cut, and how many there are.
+    """
     both = np.vstack([g, u])
     centre, spread = both.mean(0), both.std(0) + 1e-3
     g, u = _scaled(g, centre, spread), _scaled(u, centre, spread)
     # A plain classifier of known against unlabelled texts ranks texts well enough for the estimate.
-    ranks = descend(g[::2], u[::2], 0.5, passes=300)
-    prior = estimated_prior(g[1::2] @ ranks, u[1::2] @ ranks) if len(g) > 1 and len(u) > 1 else 0.5
+    ranks = Model(descend(g[::2], u, 0.5, passes=300), centre, spread, 0.5)
+    prior = estimated_prior(_sigmoid(g[1::2] @ ranks.weights), lambda cuts: count_above(ranks, cuts)) if len(g) > 1 else 0.5
     return Model(descend(g, u, prior), centre, spread, prior)
 
 
 def train(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows: int = FIT_ROWS) -> Model | None:
     """Fit on about ``rows`` documents whose ids are in ``trusted`` and as many of all documents.
 
-    Only the features of these texts reach the driver. None where there is
-    nothing to learn from: no trusted document, or no text at all.
+    Only the features of these texts reach the driver. The share of good texts is
+    estimated from counts over all documents. None where there is nothing to
+    learn from: no trusted document, or no text at all.
     """
     texts = docs.where(F.length(text_col) > 0).select(id_col, text_col)
     ids = sampled(trusted.select(id_col).distinct(), id_col, rows)  # so few that every task can hold them
@@ -131,8 +136,13 @@ def train(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col:
     def matrix(part: DataFrame) -> np.ndarray:
         return np.array([r.vector for r in vectors(part, text_col, lambda t: features([t])[0], "double").select("vector").collect()])
 
+    def count_above(model: Model, cuts: np.ndarray) -> tuple[np.ndarray, int]:
+        scores = rated(texts, id_col, text_col, model.rate)
+        found = scores.agg(F.count("*"), *[F.count_if(F.col("score") >= float(c)) for c in cuts]).first()
+        return np.array(found[1:], float), found[0]
+
     good, mixed = matrix(texts.join(F.broadcast(ids), id_col, "left_semi")), matrix(sampled(texts, id_col, rows))
-    return fit(good, mixed) if len(good) and len(mixed) else None
+    return fit(good, mixed, count_above) if len(good) and len(mixed) else None
 
 
 def quality_scores(docs: DataFrame, model: Model | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
