@@ -54,7 +54,7 @@ _QUOTED, _PLAIN = r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+", "[^>]*+"
 
 def _tokens(rest: str) -> re.Pattern[str]:
     return re.compile(
-        rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})(?=[\s/>]){rest}>.*?(?:</(?P=raw)\s*+>|\Z)"
+        rf"<!--.*?(?:-->|(?P<comment>\Z))|<(?P<raw>{RAW})(?=[\s/>]){rest}>.*?(?:</(?P=raw)\s*+>|(?P<open>\Z))"
         rf"|<[!?][^>]*+>|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>{rest})(?P<closed>>?)",
         re.S | re.I,
     )
@@ -170,7 +170,8 @@ def text_lines(html: str) -> list[tuple[str, int, Element]]:
     at = 0
     for token in tokens(html):
         add(html[at : token.start()])
-        at = token.end()
+        never_ends = token["comment"] is not None or token["open"] is not None
+        at = len(html) if never_ends else token.end()
         if not (name := token["name"]):
             continue
         name, ends = name.lower(), bool(token["end"])
@@ -191,7 +192,7 @@ def text_lines(html: str) -> list[tuple[str, int, Element]]:
                 places[held].append(len(stack))
             stack.append(Element(name, token["rest"], stack[min(len(stack), DEEPEST) - 1]))
             elements.append(stack[-1])
-    add(html[at:])
+    add(html[at:].partition("<!--")[0])
     for line in lines:
         if any(not text.isspace() for text, *_ in line):
             line[0][2].lines += 1
