@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.columns import safe_div
 from barflow.operators.features import feature_set, incomplete_rows
+from barflow.operators.long_series import long_feature_set
 from barflow.operators.pair_correlation import pair_correlations
 from barflow.operators.series import index_series
 from barflow.session import staged, table_path
 from barflow.sources import quotes as Q
+from barflow.sources.date_order import clean_mixed_quotes, date_orders
 from barflow.sources.quotes import distinct_bad_lines, ingest_quotes, ingest_report, quarantine, read_quotes, series_health
 
 KEYS = ["symbol", "venue"]
+_log = logging.getLogger(__name__)
 
 
 def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +30,18 @@ def quote_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged(clean_bars(spark, data_dir), "clean-bars")
 
 
+def import_mixed_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean bars from CSV files of venues that write dates month first or day first, with the order found per venue.
+
+    Venues whose order stays unclear are logged; their slash dates give no bars.
+    """
+    lines = Q.read_quote_csv(spark, folder)
+    orders = staged(date_orders(lines), "date-orders")
+    for r in orders.filter("date_order is null and slash_dates > 0").toLocalIterator():
+        _log.warning("venue %s: %d of %d slash dates are real read month first, and as many day first", r["venue"], r["month_first"], r["slash_dates"])
+    return clean_mixed_quotes(lines, orders)
+
+
 def bar_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each clean bar with the time it was current, as a table of its own."""
     versions = Q.bar_versions(read_quotes(spark, table_path(data_dir, "quote_history")))
@@ -89,6 +106,11 @@ def neural_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return _features(spark, data_dir, "neural")
 
 
+def long_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``neural_feature_set``, computed so that a single series may outgrow a task."""
+    return long_feature_set(clean_bars(spark, data_dir), "neural", KEYS)
+
+
 def incomplete_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars kept and dropped as incomplete, per feature set and series."""
     return incomplete_rows(clean_bars(spark, data_dir), KEYS)

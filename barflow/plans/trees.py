@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from barflow.functions.columns import DIRECTION_NAMES, class_name, series_window
 from barflow.models import tree as T
 from barflow.operators import splits as S
-from barflow.operators.augment import augment
+from barflow.operators.augment import augment, complete_bars
+from barflow.operators.evaluation import accuracy, class_report
 from barflow.operators.features import BASIC_FEATURES, EXTENDED_FEATURES, complete, feature_set, missing_by_column
 from barflow.operators.indicators import with_indicators
 from barflow.operators.series import index_series
@@ -271,3 +272,33 @@ def augmented_tree_training(spark: SparkSession, data_dir: str, target: int = 20
     features = with_indicators(enlarged, ["symbol"], order="seq").filter(complete("extended"))
     features = features.select("symbol", "seq", *EXTENDED_FEATURES, F.col("direction").alias("label"))
     return compare_strategies(spark, staged(index_series(features, ["symbol"], order="seq"), "fold-features"))
+
+
+def augmentation_benefit(spark: SparkSession, data_dir: str, target: int = 2000, seed: int = 7) -> DataFrame:
+    """Whether synthetic bars help: trees trained with and without them, tested on the same later, real bars.
+
+    The first 80 percent of each series' bars are for training. Both the synthetic bars
+    and the training labels come from these alone. Metrics are null where
+    no row is left to train or to test on.
+    """
+    bars = staged(S.time_split(complete_bars(load_daily_bars(spark, data_dir)), ["symbol"], 0.8), "benefit-bars")
+    early = bars.filter("role = 'train'").drop("role", "rn", "n")
+    enlarged = augment(early, target, "mixed", seed).withColumn("seq", F.struct("trade_date", "row_id"))
+    labelled = with_indicators(enlarged, ["symbol"], order="seq").filter(complete("basic"))
+    training = {
+        "original": feature_set(early, "basic", ["symbol"]),
+        "augmented": labelled.select(*BASIC_FEATURES, F.col("direction").alias("label")),
+    }
+    later = bars.filter("role = 'test'").select("symbol", "trade_date")
+    tested = staged(feature_set(bars, "basic", ["symbol"]).join(later, ["symbol", "trade_date"], "left_semi"), "benefit-test")
+    test_rows, out = tested.count(), []
+    for name, rows in training.items():
+        rows = staged(rows, "benefit-train")
+        train_rows, right, f1 = rows.count(), None, None
+        if train_rows and test_rows:
+            keep = [F.lit(name).alias("model_name"), F.lit(T.N_CLASSES).alias("classes"), "label"]
+            scored = T.score_tree(T.fit_tree(rows, BASIC_FEATURES), tested, keep).withColumnRenamed("prediction", "predicted")
+            right = accuracy(scored).first()["accuracy"]
+            f1 = class_report(scored).filter("row_name = 'macro avg'").first()["f1"]
+        out.append((name, train_rows, test_rows, right, f1))
+    return spark.createDataFrame(out, "training_set string, train_rows bigint, test_rows bigint, accuracy double, macro_f1 double")

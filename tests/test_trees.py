@@ -88,3 +88,11 @@ def test_validation_compares_five_strategies(spark):
     folds = P.cross_validation_scores(spark, sf_dir("sf0.001"))
     row, accuracies = P.summarize_folds(folds).first(), [r.accuracy for r in folds.collect()]
     assert row.folds == 5 and row.mean_accuracy == pytest.approx(sum(accuracies) / 5)
+
+
+def test_augmentation_benefit_tests_both_trees_on_the_same_rows(spark):
+    original, augmented = sorted(P.augmentation_benefit(spark, sf_dir()).collect(), key=lambda r: r.training_set, reverse=True)
+    assert (original.training_set, augmented.training_set) == ("original", "augmented")
+    assert original.test_rows == augmented.test_rows > 0
+    assert augmented.train_rows > original.train_rows > 0
+    assert all(0 < value <= 1 for r in (original, augmented) for value in (r.accuracy, r.macro_f1))
