@@ -131,47 +131,49 @@ def ema_block_rows(span: int, tolerance: float = 1e-16) -> int:
     return int(math.ceil(math.log(tolerance) / math.log(decay)))
 
 
-def with_ema(
-    df: DataFrame, x: str, span: int, out: str, keys: list[str], order: str = "trade_date", pos: str = "_pos"
-) -> DataFrame:
+def with_blocks(df: DataFrame, keys: list[str], order: str, rows: int) -> DataFrame:
+    """Add ``_pos``, the 0-based position of a row in its series, and ``_block``, the number of its block of ``rows``."""
+    df = df.withColumn("_pos", F.row_number().over(series_window(keys, order)) - 1)
+    return df.withColumn("_block", F.floor(F.col("_pos") / rows))
+
+
+def with_ema(df: DataFrame, x: str, span: int, out: str, keys: list[str], order: str, rows: int) -> DataFrame:
     """Adjusted exponential mean of ``x`` from the first row of each series, no warm-up.
 
     ema(t) = sum_i d^i x(t-i) / sum_i d^i with d = 1 - 2/(span+1). A single
-    running sum of x * d^-t overflows on long series, so each series is cut
-    into blocks of K rows, beyond which a weight is below 1e-16: a running
-    sum inside the block plus the previous block's end value carried in.
-    Constant work per row, plain window aggregates, no Python.
-    ``pos`` must hold the 0-based position of the row in its series.
+    running sum of x * d^-t overflows on long series, so each series comes in
+    blocks (see ``with_blocks``) of at least ``ema_block_rows(span)`` rows,
+    beyond which a weight is below 1e-16: a running sum inside the block plus
+    the previous block's end value carried in. Both windows sort by block, then
+    by ``order``, so all means over the same blocks share one sort.
     """
-    decay = 1.0 - 2.0 / (span + 1.0)
-    k = ema_block_rows(span)
-    t = F.col(pos)
-    j = t % k
-    block = F.floor(t / k)
-    w_block = (
-        Window.partitionBy(*keys, block.alias("_blk"))
-        .orderBy(order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = F.pow(F.lit(decay), j) * F.sum(F.col(x) * F.pow(F.lit(decay), -j)).over(w_block)
-    df = df.withColumn(f"_local_{out}", local)
-    w_before = series_window(keys, order).rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.last(F.when(j == k - 1, F.col(f"_local_{out}")), ignorenulls=True).over(w_before)
-    numerator = F.col(f"_local_{out}") + F.pow(F.lit(decay), j + 1) * F.coalesce(carry, F.lit(0.0))
-    ema = numerator * F.lit(1.0 - decay) / (F.lit(1.0) - F.pow(F.lit(decay), t + 1))
+    decay = F.lit(1.0 - 2.0 / (span + 1.0))
+    j = F.col("_pos") % rows
+    inside = Window.partitionBy(*keys, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*keys).orderBy("_block", order).rowsBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn(f"_local_{out}", F.pow(decay, j) * F.sum(F.col(x) * F.pow(decay, -j)).over(inside))
+    carry = F.last(F.when(j == rows - 1, F.col(f"_local_{out}")), ignorenulls=True).over(before)
+    numerator = F.col(f"_local_{out}") + F.pow(decay, j + 1) * F.coalesce(carry, F.lit(0.0))
+    ema = numerator * (F.lit(1.0) - decay) / (F.lit(1.0) - F.pow(decay, F.col("_pos") + 1))
     return df.withColumn(out, ema).drop(f"_local_{out}")
 
 
 def with_macd(
     bars: DataFrame, keys: list[str], order: str = "trade_date", fast: int = 12, slow: int = 26, signal: int = 9
 ) -> DataFrame:
-    """ema_12, ema_26, MACD line, its span-9 signal and the histogram; rows need a close."""
-    df = bars.withColumn("_pos", F.row_number().over(series_window(keys, order)) - 1)
-    df = with_ema(df, "close", fast, f"ema_{fast}", keys, order)
-    df = with_ema(df, "close", slow, f"ema_{slow}", keys, order)
+    """ema_12, ema_26, MACD line, its span-9 signal and the histogram; rows need a close.
+
+    The longest span may be about 15 times the shortest; beyond that a shared block's weights could overflow.
+    """
+    rows = ema_block_rows(max(fast, slow, signal))
+    if rows > 15 * ema_block_rows(min(fast, slow, signal)):
+        raise ValueError(f"spans {fast}, {slow} and {signal} are too far apart")
+    df = with_blocks(bars, keys, order, rows)
+    df = with_ema(df, "close", fast, f"ema_{fast}", keys, order, rows)
+    df = with_ema(df, "close", slow, f"ema_{slow}", keys, order, rows)
     df = df.withColumn("macd", F.col(f"ema_{fast}") - F.col(f"ema_{slow}"))
-    df = with_ema(df, "macd", signal, "macd_signal", keys, order)
-    return df.withColumn("macd_hist", F.col("macd") - F.col("macd_signal")).drop("_pos")
+    df = with_ema(df, "macd", signal, "macd_signal", keys, order, rows)
+    return df.withColumn("macd_hist", F.col("macd") - F.col("macd_signal")).drop("_pos", "_block")
 
 
 def direction_name(c: str | Column = "direction") -> Column:
