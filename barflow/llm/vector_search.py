@@ -3,9 +3,11 @@
 Vectors get one more component that gives all of them the same length; then the
 largest inner product with a query is the nearest vector. Each vector is keyed by
 its nearest pivot and its distance to it, and the distances around a pivot are
-cut into annuli. The first annulus searched is the query's own; it gives a score to
-beat, and so a radius. By the triangle inequality, only annuli that the radius
-reaches around each pivot can hold anything better, and the search stops there.
+cut into annuli. By the triangle inequality, an annulus is at least as far from a
+query as the gap between its edges and the query's own distance to the pivot. Each
+query searches the annuli in order of that gap, in waves that widen fourfold. The
+k-th best score so far gives a radius that shrinks from wave to wave, and a query
+stops at the first annulus whose gap is above it.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ RINGS = 12
 #: Rows that pivots and annulus edges are taken from; every row is indexed.
 SAMPLE = 5_000
 BLOCK = 2_048
+#: How many times as many annuli a query searches in a wave as in the one before.
+WIDER = 4
 #: Rows of one annulus that share a part of it, about; parts are searched by different tasks.
 PART = 16 * BLOCK
 
@@ -73,15 +77,19 @@ class Annuli:
         nearest, distance = self.keys(self.lifted(rows))
         return nearest * RINGS + (distance[:, None] >= self.edges[nearest]).sum(1)
 
-    def reached(self, queries: np.ndarray, least: np.ndarray) -> np.ndarray:
-        """For every query and cell, whether the cell may hold a score of ``least`` or more."""
-        square = (queries * queries).sum(1)
-        radius = np.sqrt(np.maximum(0, square + self.longest - 2 * least)) + 1e-3  # above any rounding
+    def outwards(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every query, the cells from the smallest gap to the largest, those of nearer pivots first, and their gaps."""
         far = self.distances(np.hstack([queries, np.zeros((len(queries), 1))]))[:, :, None]
         inner = np.concatenate([np.full((len(self.pivots), 1), -np.inf), self.edges], axis=1)
         outer = np.concatenate([self.edges, np.full((len(self.pivots), 1), np.inf)], axis=1)
-        radius = radius[:, None, None]
-        return ((far - radius <= outer) & (far + radius >= inner)).reshape(len(queries), -1)
+        gaps = np.maximum(0, np.maximum(far - outer, inner - far))
+        order = np.lexsort((np.broadcast_to(far, gaps.shape).reshape(len(queries), -1), gaps.reshape(len(queries), -1)))
+        return order, np.take_along_axis(gaps.reshape(len(queries), -1), order, 1)
+
+    def radius(self, queries: np.ndarray, least: np.ndarray) -> np.ndarray:
+        """How far from each query a vector may lie that scores ``least`` or more."""
+        square = (queries * queries).sum(1)
+        return np.sqrt(np.maximum(0, square + self.longest - 2 * least)) + 1e-3  # above any rounding
 
 
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> list[np.ndarray]:
@@ -157,29 +165,51 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 5, id_col: str
     keyed = rows.select("id", "v").mapInArrow(with_cell, "id long, v array<double>, cell int").withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
     index = staged(keyed.repartition("cell", "part").sortWithinPartitions("cell", "part").mapInArrow(packed, "cell int, part int, ids binary, rows binary"), "annuli")
 
-    def asking(own: bool):
-        """Queries packed for every cell that they search: their own one, or all that the radius reaches."""
+    def asking(start: int, stop: int):
+        """Queries packed for every cell from place ``start`` to ``stop`` of their order that their radius reaches."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for at in range(0, batch.num_rows, BLOCK):
-                    part = batch.slice(at, BLOCK)
-                    ids, matrix, least = part.column(0).to_numpy(), _matrix(part.column(1), dims), part.column(2).to_numpy()
-                    cells = annuli.cells(matrix) if own else None
-                    reached = (cells[:, None] == np.arange(len(annuli.pivots) * RINGS)) if own else annuli.reached(matrix, least)
-                    used = np.flatnonzero(reached.any(0))
-                    columns = [x[reached[:, c]].tobytes() for x in (ids, matrix, least) for c in used]
-                    arrays = [pa.array(columns[i * len(used) : (i + 1) * len(used)], pa.binary()) for i in range(3)]
+                    block = batch.slice(at, BLOCK)
+                    ids, matrix, least = block.column(0).to_numpy(), _matrix(block.column(1), dims), block.column(2).to_numpy()
+                    order, gaps = (x[:, start:stop] for x in annuli.outwards(matrix))
+                    query, place = np.nonzero(gaps <= annuli.radius(matrix, least)[:, None])
+                    cells = order[query, place]
+                    used = np.unique(cells)
+                    own = [query[cells == c] for c in used]
+                    arrays = [pa.array([x[q].tobytes() for q in own], pa.binary()) for x in (ids, matrix, least)]
                     yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *arrays], names=["cell", "q_ids", "q_rows", "least"])
 
         return run
 
-    packed_queries = "cell int, q_ids binary, q_rows binary, least binary"
-    asked = rows.where("asked").select("id", "v")
-    first = asked.withColumn("least", F.lit(float("-inf"))).mapInArrow(asking(True), packed_queries)
-    # Any part of the own annulus gives a score that k vectors reach, so one part is enough.
-    seen = _ranked(_searched(first.join(index.where("part = 0"), "cell"), dims, k), k).where(F.col("rank") == k)
-    beaten = asked.join(seen.select(F.col("query_id").alias("id"), F.col("score").cast("double").alias("least")), "id", "left").fillna(float("-inf"), ["least"])
-    spread = beaten.mapInArrow(asking(False), packed_queries).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    found = _searched(spread.join(index, ["cell", "part"]), dims, k)
-    return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
+    def unfinished(place: int):
+        """Queries whose radius reaches the cell at ``place`` of their order."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(0, batch.num_rows, BLOCK):
+                    block = batch.slice(at, BLOCK)
+                    matrix, least = _matrix(block.column(1), dims), block.column(2).to_numpy()
+                    yield block.filter(pa.array(annuli.outwards(matrix)[1][:, place] <= annuli.radius(matrix, least)))
+
+        return run
+
+    cells = len(annuli.pivots) * RINGS
+    asked = rows.where("asked").select("id", "v", F.lit(float("-inf")).alias("least"))
+    best, start, width = None, 0, 1
+    while True:
+        stop = min(start + width, cells)
+        wave = asked.mapInArrow(asking(start, stop), "cell int, q_ids binary, q_rows binary, least binary")
+        wave = wave.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        found = _searched(wave.join(index, ["cell", "part"]), dims, k)
+        best = staged(_ranked(found if best is None else best.drop("rank").unionByName(found), k), "best")
+        if stop == cells:
+            break
+        least = best.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").cast("double").alias("reached"))
+        beaten = asked.join(least, "id", "left").select("id", "v", F.coalesce("reached", "least").alias("least"))
+        asked = staged(beaten.mapInArrow(unfinished(stop), "id long, v array<double>, least double"), "unfinished")
+        if asked.isEmpty():
+            break
+        start, width = stop, width * WIDER
+    return best.select("query_id", "rank", "vec_id", "score")

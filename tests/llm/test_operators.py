@@ -100,6 +100,30 @@ def test_search_equals_all_inner_products(spark):
     assert vector_search.nearest_vectors(df.where("vec_id < 3"), F.lit(True)).count() == 6
 
 
+def test_vector_search_stops_early_among_clusters(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    middles = rng.normal(size=(24, 8))
+    middles /= np.linalg.norm(middles, axis=1)[:, None]
+    vectors = {i: middles[i % 24] + rng.normal(0, 0.01, 8) for i in range(6000)}
+    df = spark.createDataFrame([(i, [float(c) for c in v]) for i, v in vectors.items()], "vec_id long, embedding array<double>")
+    compared, searched = [], vector_search._searched
+
+    def counted(pairs, *settings):
+        compared.append(pairs.agg(F.sum(F.length("q_ids") / 8 * F.length("ids") / 8)).first()[0])
+        return searched(pairs, *settings)
+
+    monkeypatch.setattr(vector_search, "_searched", counted)
+    got = {tuple(r) for r in vector_search.nearest_vectors(df, F.col("vec_id") % 50 == 0).collect()}
+    whole = np.floor(256 * np.array([vectors[i] for i in range(6000)])).astype(int)
+    expected = set()
+    for q in range(0, 6000, 50):
+        scores = whole @ whole[q]
+        best = sorted((-int(s), i) for i, s in enumerate(scores) if i != q)[:5]
+        expected |= {(q, k, i, -s) for k, (s, i) in enumerate(best, 1)}
+    assert got == expected
+    assert sum(compared) < 120 * 6000 / 4
+
+
 def test_url_rules(spark):
     rules = [url_rules.Rule("allow", "org"), url_rules.Rule("block", "a.org", "/x"), url_rules.Rule("block", "com", "/de/")]
     urls = {
