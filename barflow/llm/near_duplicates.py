@@ -5,7 +5,8 @@ first 256 form band keys; documents that share a band key become candidates. The
 two low bits of each minimum are packed into sixteen longs, and the share of
 equal slots, corrected for slots that agree by chance, estimates a pair's
 similarity by counting bits. Pairs whose estimate may reach the threshold are
-confirmed on the full sets.
+confirmed on the full sets: by 32-bit hashes where these leave no doubt, else by
+64-bit hashes taken from the texts anew.
 
 Candidate pairs are never all written out. Documents with equal sets collapse
 into one node first. Each bucket then compares its members with one hub, the
@@ -15,7 +16,7 @@ that are still apart from the rest of a bucket are compared with all of it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -118,25 +119,32 @@ def _lists(flat: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)), pa.array(flat))
 
 
+def set_hashes(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two halves of a 128-bit hash of every set; both are 0 for empty sets."""
+    full = sizes > 0
+    high, low = np.zeros((2, len(sizes)), np.uint64)
+    if full.any():
+        starts = np.concatenate(([0], np.cumsum(sizes[full])[:-1])).astype(np.int64)
+        high[full] = np.add.reduceat(_mix(hashes), starts)
+        low[full] = np.add.reduceat(_mix(hashes ^ np.uint64(_BASE)), starts)
+    return high.view(np.int64), low.view(np.int64)
+
+
 def _sketch_chunk(ids: pa.Array, texts: list[bytes], words: int, rows: int) -> pa.RecordBatch:
     hashes, sizes = shingle_hashes(texts, words)
     full = sizes > 0
     bands, packed = BANDED // rows, MINIMA // SLOTS_PER_LONG
     keys = np.zeros((0, bands), np.uint64)
     bits = np.zeros((0, packed), np.uint64)
-    high = low = np.zeros(len(texts), np.uint64)
     if full.any():
         keys, bits = signatures(hashes, sizes[full], rows)
-        starts = np.concatenate(([0], np.cumsum(sizes[full])[:-1])).astype(np.int64)
-        high, low = high.copy(), low.copy()
-        high[full] = np.add.reduceat(_mix(hashes), starts)
-        low[full] = np.add.reduceat(_mix(hashes ^ np.uint64(_BASE)), starts)
+    high, low = set_hashes(hashes, sizes)
     return pa.RecordBatch.from_arrays(
         [
             ids,
             pa.array(sizes),
-            pa.array(high.view(np.int64)),
-            pa.array(low.view(np.int64)),
+            pa.array(high),
+            pa.array(low),
             _lists(keys.ravel().view(np.int64), np.where(full, bands, 0)),
             _lists(bits.ravel().view(np.int64), np.where(full, packed, 0)),
             _lists((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32), sizes),
@@ -145,9 +153,14 @@ def _sketch_chunk(ids: pa.Array, texts: list[bytes], words: int, rows: int) -> p
     )
 
 
-def sketches(docs: DataFrame, id_col: str, text_col: str, words: int, similarity: float) -> DataFrame:
-    """One row per document: set size, 128-bit set hash, band keys, packed bits and 32-bit shingle hashes."""
-    rows = rows_per_band(similarity)
+def _set_chunk(ids: pa.Array, texts: list[bytes], words: int) -> pa.RecordBatch:
+    hashes, sizes = shingle_hashes(texts, words)
+    columns = [*(pa.array(h) for h in set_hashes(hashes, sizes)), pa.array(sizes), _lists(hashes.view(np.int64), sizes)]
+    return pa.RecordBatch.from_arrays(columns, names=["set_high", "set_low", "n_shingles", "shingles"])
+
+
+def _by_chunk(docs: DataFrame, id_col: str, text_col: str, make: Callable[[pa.Array, list[bytes]], pa.RecordBatch], schema: str) -> DataFrame:
+    """What ``make`` returns for the ids and texts of every few megabytes of documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,13 +169,27 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, words: int, similarity
             for i, t in enumerate(texts):
                 size += len(t)
                 if size >= _CHUNK_BYTES or i == len(texts) - 1:
-                    yield _sketch_chunk(batch.column(0).slice(start, i + 1 - start), texts[start : i + 1], words, rows)
+                    yield make(batch.column(0).slice(start, i + 1 - start), texts[start : i + 1])
                     start, size = i + 1, 0
 
-    schema = "id long, n_shingles long, set_high long, set_low long, bands array<long>, bits array<long>, shingles array<int>"
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(run, schema)
 
 
+def sketches(docs: DataFrame, id_col: str, text_col: str, words: int, similarity: float) -> DataFrame:
+    """One row per document: set size, 128-bit set hash, band keys, packed bits and 32-bit shingle hashes."""
+    rows = rows_per_band(similarity)
+    schema = "id long, n_shingles long, set_high long, set_low long, bands array<long>, bits array<long>, shingles array<int>"
+    return _by_chunk(docs, id_col, text_col, lambda ids, texts: _sketch_chunk(ids, texts, words, rows), schema)
+
+
+def whole_sets(docs: DataFrame, id_col: str, text_col: str, words: int, wanted: DataFrame) -> DataFrame:
+    """``node``, ``n_shingles`` and 64-bit ``shingles`` of the wanted sets (node, set_high, set_low, first_id)."""
+    texts = docs.join(wanted.select("first_id").distinct(), F.col(id_col).cast("long").eqNullSafe(F.col("first_id")), "left_semi")
+    schema = "set_high long, set_low long, n_shingles long, shingles array<long>"
+    found = _by_chunk(texts, id_col, text_col, lambda ids, part: _set_chunk(ids, part, words), schema)
+    return found.join(wanted, ["set_high", "set_low"]).select("node", "n_shingles", "shingles").dropDuplicates(["node"])
+
+
 def estimate(a: str, b: str) -> Column:
     """Similarity from two packed signatures: the share of equal two-bit slots, less those equal by chance."""
     low = "6148914691236517205L"  # 0b0101...01: one bit for each slot
@@ -180,19 +207,40 @@ def least_estimate(similarity: float) -> float:
     return similarity - MARGIN * (equal * (1 - equal) / MINIMA) ** 0.5 * 4 / 3
 
 
-def confirmed(pairs: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the similarity."""
+def _shared(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the sizes of their sets and the number of hashes that both have."""
     sets = found.select("node", "n_shingles", "shingles")
     one = sets.select(*[F.col(c).alias(f"a_{c}") for c in sets.columns])
     other = sets.select(*[F.col(c).alias(f"b_{c}") for c in sets.columns])
-    shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    percent = round(100 * similarity)
-    return (
-        pairs.join(one, F.col("a") == F.col("a_node"))
-        .join(other, F.col("b") == F.col("b_node"))
-        .where(100 * shared >= percent * (F.col("a_n_shingles") + F.col("b_n_shingles") - shared))
-        .select("a", "b")
-    )
+    both = pairs.join(one, F.col("a") == F.col("a_node")).join(other, F.col("b") == F.col("b_node"))
+    total = (F.col("a_n_shingles") + F.col("b_n_shingles")).alias("total")
+    return both.select("a", "b", total, F.size(F.array_intersect("a_shingles", "b_shingles")).alias("shared"))
+
+
+def reaches(shared: Column, similarity: float) -> Column:
+    """Whether sets of ``total`` shingles together, so many of them shared, reach the similarity."""
+    return 100 * shared >= round(100 * similarity) * (F.col("total") - shared)
+
+
+def doubt() -> Column:
+    """By how much colliding 32-bit hashes can change the shared count, but for about one pair in 10**8 near the limit."""
+    expected = F.col("total") * F.col("total") / F.lit(2.0**33)
+    return 1 + F.ceil(expected + 20 * F.sqrt(expected))
+
+
+def confirmed(pairs: DataFrame, found: DataFrame, whole: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets reach the similarity.
+
+    ``found`` has 32-bit hashes of every node. Pairs so close to the limit that
+    collisions could decide are compared again on the sets that ``whole``
+    returns for a table of nodes.
+    """
+    counted = _shared(pairs, found).where(reaches(F.col("shared") + doubt(), similarity))
+    counted = staged(counted.withColumn("sure", reaches(F.col("shared") - doubt(), similarity)), "counted")
+    unsure = counted.where("not sure").select("a", "b")
+    nodes = unsure.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    again = _shared(unsure, staged(whole(nodes), "whole-sets")).where(reaches(F.col("shared"), similarity))
+    return counted.where("sure").select("a", "b").unionByName(again.select("a", "b"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -256,15 +304,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     fewer than ``words`` words is one shingle. Null, empty and blank texts have
     no shingles and stay on their own. Repeated rows are linked like any equal
     texts. A row without an id can be dropped for others but never names a
-    group. Other columns are ignored.
-
-    Shingles are compared by 32-bit hashes, which can change a count by one in
-    about one pair of typical documents in 20,000.
+    group. Other columns are ignored. ``docs`` is read three times, so it should
+    be a stored table.
     """
     found = staged(sketches(docs, id_col, text_col, words, similarity).withColumn("node", F.monotonically_increasing_id()), "sketches")
     key = ["set_high", "set_low"]
     sets = staged(found.where("n_shingles > 0").groupBy(*key).agg(F.min("node").alias("node"), F.min("id").alias("first_id")), "sets")
 
+    def whole(nodes: DataFrame) -> DataFrame:
+        return whole_sets(docs, id_col, text_col, words, staged(sets.join(nodes, "node", "left_semi"), "wanted"))
+
     keys = found.join(sets.select("node"), "node", "left_semi").select("node", F.explode("bands").alias("key"))
     sizes = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     members = staged(keys.join(sizes, "key"), "members")
@@ -277,8 +326,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where(estimate("a_bits", "b_bits") >= least_estimate(similarity))
         .select("a", "b")
     )
-    roots = components(confirmed(likely, found, similarity))
-    late = confirmed(apart_pairs(members, roots, found, similarity), found, similarity)
+    roots = components(confirmed(likely, found, whole, similarity))
+    late = confirmed(apart_pairs(members, roots, found, similarity), found, whole, similarity)
     for end in "a", "b":
         late = late.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")), end, "left")
     late_roots = components(late.select(F.coalesce("a_root", "a").alias("a"), F.coalesce("b_root", "b").alias("b")))

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from barflow.llm import near_duplicates as nd
@@ -65,6 +66,24 @@ def test_chain_of_links_is_one_group(spark):
     assert {v[1] for v in got.values()} == {0}
 
 
+def test_pairs_at_the_limit_are_decided_by_whole_sets(spark, monkeypatch):
+    # Made-up 32-bit hashes that collide: each set's first ones are all alike, so counts come out too low.
+    made = nd._sketch_chunk
+
+    def colliding(*settings):
+        batch = made(*settings)
+        lists = [[0] * min(2, len(x)) + x[2:] for x in batch.column("shingles").to_pylist()]
+        return batch.set_column(6, "shingles", pa.array(lists, pa.list_(pa.int32())))
+
+    monkeypatch.setattr(nd, "_sketch_chunk", colliding)
+    same = [f"s{i}" for i in range(83)]
+    ends = [[f"{side}{i}" for i in range(n)] for side, n in (("a", 10), ("b", 10), ("c", 11))]
+    rows = [(i, " ".join(same + end)) for i, end in enumerate(ends)] + [(None, " ".join(same + [f"d{i}" for i in range(10)]))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r[0]: r[2] for r in nd.near_duplicates(df, words=4).collect()}
+    assert got == {0: 0, 1: 0, 2: 2, None: 0}
+
+
 def test_repeated_and_missing_ids_and_empty_table(spark):
     text = "a b c d e f g h"
     rows = [(4, text), (4, text), (4, "another text altogether here now"), (None, text), (None, None), (2, text)]
