@@ -208,8 +208,12 @@ def least_estimate(similarity: float) -> float:
 
 
 def _shared(pairs: DataFrame, found: DataFrame) -> DataFrame:
-    """The pairs (a, b) with the sizes of their sets and the number of hashes that both have."""
-    sets = found.select("node", "n_shingles", "shingles")
+    """The stored pairs (a, b) with the sizes of their sets and the number of hashes that both have.
+
+    Sets outside all pairs are left out first, so that they take no part in the joins' shuffles.
+    """
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = found.select("node", "n_shingles", "shingles").join(nodes, "node", "left_semi")
     one = sets.select(*[F.col(c).alias(f"a_{c}") for c in sets.columns])
     other = sets.select(*[F.col(c).alias(f"b_{c}") for c in sets.columns])
     both = pairs.join(one, F.col("a") == F.col("a_node")).join(other, F.col("b") == F.col("b_node"))
@@ -235,7 +239,7 @@ def confirmed(pairs: DataFrame, found: DataFrame, whole: Callable[[DataFrame], D
     collisions could decide are compared again on the sets that ``whole``
     returns for a table of nodes.
     """
-    counted = _shared(pairs, found).where(reaches(F.col("shared") + doubt(), similarity))
+    counted = _shared(staged(pairs, "pairs"), found).where(reaches(F.col("shared") + doubt(), similarity))
     counted = staged(counted.withColumn("sure", reaches(F.col("shared") - doubt(), similarity)), "counted")
     unsure = counted.where("not sure").select("a", "b")
     nodes = unsure.select(F.explode(F.array("a", "b")).alias("node")).distinct()
