@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from barflow.functions.columns import class_name
 from barflow.models.tree import score_tree
 from barflow.operators.features import BASIC_FEATURES, feature_set
 from barflow.operators.indicators import with_indicators
 from barflow.plans.trees import load_model, saved_forecast
-from barflow.session import scratch_path, staged
+from barflow.session import scratch_path, staged, streamed_table
 from barflow.sources.quotes import QUOTE_SCHEMA, bars_of, current_lines, keyed_lines, quarantine
 from barflow.streaming.changes import ChangeTable
 
@@ -32,6 +33,8 @@ SERIES = ["symbol", "venue"]
 DAY_KEY = ["symbol", "venue", "trade_date"]
 #: A day's lines in order of these columns, nulls first: the last one is current.
 DELIVERY = ["loaded_at", "source_file", "close_last", "volume", "open", "high", "low"]
+#: Bytes of files that a batch takes together, at least one file; small files then don't cost a batch each.
+BATCH_SIZE = 128 << 20
 _LINES = "symbol string, venue string, trade_date date, loaded_at timestamp, source_file string, close_last string, volume string, open string, high string, low string"
 
 
@@ -48,9 +51,10 @@ def signals_of(bars: DataFrame, model: PipelineModel) -> DataFrame:
     return scored.select(*DAY_KEY, "prediction", class_name("prediction", 3).alias("class_name"), "probability")
 
 
-def read_stream(spark: SparkSession, source: str, files_per_batch: int, file_glob: str | None) -> DataFrame:
-    reader = spark.readStream.schema(QUOTE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    return (reader.option("pathGlobFilter", file_glob) if file_glob else reader).parquet(source)
+def read_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
+    """The files under ``source`` as they arrive, so many at a time, or without a number as many as make BATCH_SIZE."""
+    size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_SIZE}
+    return spark.readStream.schema(schema).options(**size).parquet(source)
 
 
 def caught_up(*streams: DataStreamWriter) -> None:
@@ -68,13 +72,13 @@ def bar_table(root: str) -> ChangeTable:
     return ChangeTable(f"{root}/bars", tuple(DAY_KEY))
 
 
-def run_quote_stream(spark: SparkSession, source: str, root: str, files_per_batch: int = 1, file_glob: str | None = None) -> None:
+def run_quote_stream(spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1) -> None:
     """Read the quote files under ``source`` until caught up, keeping clean bars current and setting bad lines aside.
 
     ``root`` holds the stream's progress and tables. Calling this again with the
     same folder goes on where the last call stopped, finished or not.
     """
-    lines = read_stream(spark, source, files_per_batch, file_glob)
+    lines = read_stream(spark, source, QUOTE_SCHEMA, files_per_batch)
 
     def save(changed: DataFrame, batch_id: int) -> None:
         changed = staged(changed, "batch")
@@ -102,10 +106,10 @@ def follow_series(key: tuple, lines: Iterable[pd.DataFrame], state: GroupState)
 
 
 def run_series_stream(
-    spark: SparkSession, source: str, root: str, derive: Callable[[DataFrame], DataFrame], files_per_batch: int = 1, file_glob: str | None = None
+    spark: SparkSession, source: str, root: str, derive: Callable[[DataFrame], DataFrame], files_per_batch: int | None = 1
 ) -> None:
     """Keep what ``derive`` makes of the clean bars of whole series current; ``root`` as above."""
-    lines = keyed_lines(read_stream(spark, source, files_per_batch, file_glob)).where("trade_date is not null")
+    lines = keyed_lines(read_stream(spark, source, QUOTE_SCHEMA, files_per_batch)).where("trade_date is not null")
     series = lines.groupBy(*SERIES).applyInPandasWithState(follow_series, _LINES, "lines binary", "update", GroupStateTimeout.NoTimeout)
 
     def save(touched: DataFrame, batch_id: int) -> None:
@@ -138,14 +142,14 @@ def quote_stream_ingest(spark: SparkSession, data_dir: str, root: str | None = N
     Name the folder ``root`` to resume a stream; without it each call starts a new one.
     """
     root = root or scratch_path(spark, "quote-stream")
-    run_quote_stream(spark, data_dir, root, file_glob="quote_history.parquet")
+    run_quote_stream(spark, streamed_table(data_dir, "quote_history"), root, files_per_batch=None)
     return streamed_bars(spark, root)
 
 
 def label_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the quote lines, keeping next-day labels of every series current; ``root`` as above."""
     root = root or scratch_path(spark, "label-stream")
-    run_series_stream(spark, data_dir, root, labels_of, file_glob="quote_history.parquet")
+    run_series_stream(spark, streamed_table(data_dir, "quote_history"), root, labels_of, files_per_batch=None)
     return derived_rows(spark, root)
 
 
@@ -157,5 +161,5 @@ def live_direction_signals(spark: SparkSession, data_dir: str, root: str | None
     """
     root = root or scratch_path(spark, "signal-stream")
     model = load_model(model_path or saved_forecast(spark, data_dir))
-    run_series_stream(spark, data_dir, root, lambda bars: signals_of(bars, model), file_glob="quote_history.parquet")
+    run_series_stream(spark, streamed_table(data_dir, "quote_history"), root, lambda bars: signals_of(bars, model), files_per_batch=None)
     return derived_rows(spark, root)

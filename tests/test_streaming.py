@@ -101,3 +101,17 @@ def test_score_stream_equals_batch(spark):
     got = normalize(SS.streamed_outcomes(spark, root).collect())
     want = normalize(SG.scored_outcomes(spark, sf_dir()).collect())
     assert got == want
+
+
+def _in_folders(spark, *names):
+    """The tables as folders of several files."""
+    folder = tempfile.mkdtemp(prefix="barflow-src-")
+    for name in names:
+        spark.read.parquet(table_path(sf_dir("sf0.001"), name)).repartition(3).write.parquet(table_path(folder, name))
+    return folder
+
+
+def test_quote_stream_reads_a_table_of_several_files(spark):
+    folder = _in_folders(spark, "quote_history")
+    want = normalize(Q.quote_ingest(spark, folder).collect())
+    assert want and normalize(QS.quote_stream_ingest(spark, folder).collect()) == want
