@@ -115,3 +115,9 @@ def test_quote_stream_reads_a_table_of_several_files(spark):
     folder = _in_folders(spark, "quote_history")
     want = normalize(Q.quote_ingest(spark, folder).collect())
     assert want and normalize(QS.quote_stream_ingest(spark, folder).collect()) == want
+
+
+def test_label_stream_reads_a_table_of_several_files(spark):
+    folder = _in_folders(spark, "quote_history")
+    want = normalize(QS.labels_of(Q.quote_ingest(spark, folder)).collect())
+    assert want and normalize(QS.label_stream(spark, folder).collect()) == want
