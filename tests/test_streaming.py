@@ -121,3 +121,9 @@ def test_label_stream_reads_a_table_of_several_files(spark):
     folder = _in_folders(spark, "quote_history")
     want = normalize(QS.labels_of(Q.quote_ingest(spark, folder)).collect())
     assert want and normalize(QS.label_stream(spark, folder).collect()) == want
+
+
+def test_signal_stream_reads_a_table_of_several_files(spark):
+    folder = _in_folders(spark, "quote_history")
+    series = Q.basic_feature_set(spark, folder).select("symbol", "venue").distinct().count()
+    assert 0 < series == QS.live_direction_signals(spark, folder).count()
