@@ -12,20 +12,19 @@ from pyspark.sql import functions as F
 
 from barflow.plans.bars import bars as load_bars
 from barflow.plans.signals import outcomes_from
-from barflow.session import scratch_path, staged
+from barflow.session import scratch_path, staged, streamed_table
 from barflow.sources.scores import SCORE_KEYS, SCORE_SCHEMA
 from barflow.streaming.changes import ChangeTable
-from barflow.streaming.quotes import caught_up
+from barflow.streaming.quotes import caught_up, read_stream
 
 
 def outcome_table(root: str) -> ChangeTable:
     return ChangeTable(f"{root}/outcomes", tuple(SCORE_KEYS))
 
 
-def run_score_stream(spark: SparkSession, source: str, bars: DataFrame, root: str, file_glob: str | None = None) -> None:
+def run_score_stream(spark: SparkSession, source: str, bars: DataFrame, root: str, files_per_batch: int | None = 1) -> None:
     """Read score files under ``source`` until caught up; the same ``root`` resumes an earlier call."""
-    reader = spark.readStream.schema(SCORE_SCHEMA).option("maxFilesPerTrigger", 1)
-    scores = (reader.option("pathGlobFilter", file_glob) if file_glob else reader).parquet(source)
+    scores = read_stream(spark, source, SCORE_SCHEMA, files_per_batch)
     current = scores.groupBy(*SCORE_KEYS).agg(F.max(F.struct("scored_at", "score_id", "predicted", "probability")).alias("s")).select(*SCORE_KEYS, "s.*")
 
     def save(changed: DataFrame, batch_id: int) -> None:
@@ -46,5 +45,5 @@ def score_outcome_stream(spark: SparkSession, data_dir: str, root: str | None =
     Name the folder ``root`` to resume a stream; without it each call starts a new one.
     """
     root = root or scratch_path(spark, "score-stream")
-    run_score_stream(spark, data_dir, load_bars(spark, data_dir), root, file_glob="signal_scores.parquet")
+    run_score_stream(spark, streamed_table(data_dir, "signal_scores"), load_bars(spark, data_dir), root, files_per_batch=None)
     return streamed_outcomes(spark, root)

@@ -127,3 +127,9 @@ def test_signal_stream_reads_a_table_of_several_files(spark):
     folder = _in_folders(spark, "quote_history")
     series = Q.basic_feature_set(spark, folder).select("symbol", "venue").distinct().count()
     assert 0 < series == QS.live_direction_signals(spark, folder).count()
+
+
+def test_score_stream_reads_a_table_of_several_files(spark):
+    folder = _in_folders(spark, "signal_scores", "daily_bars")
+    want = normalize(SG.scored_outcomes(spark, folder).collect())
+    assert want and normalize(SS.score_outcome_stream(spark, folder).collect()) == want
