@@ -102,14 +102,15 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> list[np.ndarray]:
     return [p[np.lexsort((ids[p], -row[p]))[:k]] for p, row in zip(places, scores)]
 
 
-def _searched(pairs: DataFrame, dims: int, k: int) -> DataFrame:
-    """The k best vectors of every block for each query of the query block it is paired with."""
+def _searched(pairs: DataFrame, dims: int, k: int, kind: type) -> DataFrame:
+    """The k best vectors of every block for each query of the query block it is paired with; components are of ``kind``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for q_ids, q_rows, least, ids, rows in zip(*(c.to_pylist() for c in batch.columns)):
                 q_ids, ids, least = np.frombuffer(q_ids, np.int64), np.frombuffer(ids, np.int64), np.frombuffer(least)
-                scores = np.frombuffer(q_rows).reshape(-1, dims) @ np.frombuffer(rows).reshape(-1, dims).T
+                asked, held = (np.frombuffer(side, kind).astype(float).reshape(-1, dims) for side in (q_rows, rows))
+                scores = asked @ held.T
                 scores[q_ids[:, None] == ids] = -np.inf
                 found = [p[row[p] >= max(x, -1e300)] for p, row, x in zip(_best(scores, ids, k), scores, least)]
                 n = [len(p) for p in found]
@@ -138,13 +139,15 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 5, id_col: str
     rows = vectors.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), whole_numbers(F.col(vector_col), scale).alias("v"), queries.alias("asked"))
     rows = staged(rows.where("v is not null"), "vectors")
     schema = "query_id long, rank int, vec_id long, score long"
-    n, dims, longest = rows.agg(F.count("*"), F.max(F.size("v")), F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))).first()
+    largest = F.max(F.greatest(F.array_max("v"), -F.array_min("v")))
+    n, dims, longest, top = rows.agg(F.count("*"), F.max(F.size("v")), F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)), largest).first()
     if not n or not dims:
         dims, longest = 1, 0.0
     if not n:
         return vectors.sparkSession.createDataFrame([], schema)
     drawn = rows.orderBy(F.xxhash64("id")).limit(SAMPLE).select("v").toArrow()["v"].combine_chunks()
     annuli = Annuli(_matrix(drawn, dims), longest)
+    kind = np.int16 if (top or 0) < 2**15 else np.float64  # the components are whole numbers
     parts = n // (len(annuli.pivots) * RINGS * PART) + 1
 
     def with_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +161,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 5, id_col: str
             ids, matrix = batch.column(0).to_numpy(), _matrix(batch.column(1), dims)
             turns = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]).any(1)))) if len(keys) else []
             spans = [(x, min(x + BLOCK, b)) for a, b in zip(turns, [*turns[1:], len(keys)]) for x in range(a, b, BLOCK)]
-            columns = [[int(keys[a, 0]) for a, _ in spans], [int(keys[a, 1]) for a, _ in spans], [ids[a:b].tobytes() for a, b in spans], [matrix[a:b].tobytes() for a, b in spans]]
+            columns = [[int(keys[a, 0]) for a, _ in spans], [int(keys[a, 1]) for a, _ in spans], [ids[a:b].tobytes() for a, b in spans], [matrix[a:b].astype(kind).tobytes() for a, b in spans]]
             kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=["cell", "part", "ids", "rows"])
 
@@ -178,7 +181,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 5, id_col: str
                     cells = order[query, place]
                     used = np.unique(cells)
                     own = [query[cells == c] for c in used]
-                    arrays = [pa.array([x[q].tobytes() for q in own], pa.binary()) for x in (ids, matrix, least)]
+                    arrays = [pa.array([x[q].tobytes() for q in own], pa.binary()) for x in (ids, matrix.astype(kind), least)]
                     yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *arrays], names=["cell", "q_ids", "q_rows", "least"])
 
         return run
@@ -202,7 +205,8 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 5, id_col: str
         stop = min(start + width, cells)
         wave = asked.mapInArrow(asking(start, stop), "cell int, q_ids binary, q_rows binary, least binary")
         wave = wave.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-        found = _searched(wave.join(index, ["cell", "part"]), dims, k)
+        # Queries grow with the table and go to many cells, so neither side may be broadcast.
+        found = _searched(wave.join(index.hint("merge"), ["cell", "part"]), dims, k, kind)
         best = staged(_ranked(found if best is None else best.drop("rank").unionByName(found), k), "best")
         if stop == cells:
             break

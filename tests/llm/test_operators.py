@@ -100,6 +100,23 @@ def test_search_equals_all_inner_products(spark):
     assert vector_search.nearest_vectors(df.where("vec_id < 3"), F.lit(True)).count() == 6
 
 
+def test_vector_search_broadcasts_no_queries(spark, monkeypatch):
+    # made-up vectors for the test, some with components too large for a short number
+    plans, searched = [], vector_search._searched
+
+    def seen(pairs, *settings):
+        plans.append(pairs._jdf.queryExecution().executedPlan().toString())
+        return searched(pairs, *settings)
+
+    monkeypatch.setattr(vector_search, "_searched", seen)
+    for scale in (1.0, 1000.0):
+        df = spark.createDataFrame([(i, [scale * (i % 7), scale * i]) for i in range(60)], "vec_id long, embedding array<double>")
+        got = {(r.query_id, r.vec_id, r.score) for r in vector_search.nearest_vectors(df, F.col("vec_id") == 20, k=2).collect()}
+        unit = int(256 * scale) ** 2
+        assert got == {(20, i, unit * (6 * (i % 7) + 20 * i)) for i in (59, 58)}
+    assert plans and not any("BroadcastHashJoin" in plan for plan in plans)
+
+
 def test_vector_search_stops_early_among_clusters(spark, monkeypatch):
     rng = np.random.default_rng(8)
     middles = rng.normal(size=(24, 8))
