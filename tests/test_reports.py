@@ -11,7 +11,7 @@ from barflow.plans import model_reports as R
 from barflow.plans import networks as N
 from barflow.plans import quotes as Q
 from barflow.plans import trees as T
-from barflow.session import table_path
+from barflow.session import staged, table_path
 from barflow.sources.quotes import bar_versions, clean_quotes, read_quotes
 from tests.conftest import normalize, sf_dir
 
@@ -48,6 +48,23 @@ def test_pair_correlations_equal_numpy_over_several_blocks(spark):
     assert not got
 
 
+def test_pair_correlations_do_not_shuffle_the_pairs(spark):
+    # made-up series: every fifth value is missing
+    n = 2 * BLOCK + 10
+    rows = staged(spark.range(n * 8).selectExpr("id div 8 as name", "id % 8 as day", "if(id % 5 = 0, null, rand(3)) as x"), "series")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        whole = pair_correlations(rows, ["name"], "day", "x")
+        found, plan = normalize(whole.collect(), 9), whole._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan
+        assert len(found) == n * (n - 1) // 2
+        for x, y in zip(found, normalize(pair_correlations(rows, ["name"], "day", "x", group_blocks=1).collect(), 9)):
+            assert x[:3] == y[:3] and x[3] == pytest.approx(y[3], abs=1e-9)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_return_correlation_has_every_pair_once(spark):
     out = Q.return_correlation(spark, sf_dir("sf0.001")).collect()
     assert out and all((r.symbol_a, r.venue_a) < (r.symbol_b, r.venue_b) and r.common_days > 1 for r in out)
