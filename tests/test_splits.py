@@ -1,4 +1,5 @@
 import math
+from functools import partial
 
 from pyspark.sql import functions as F
 
@@ -73,3 +74,13 @@ def test_standardized_training_rows(spark):
     out = P.standardize_features(spark, sf_dir())
     stats = out.filter("role = 'train'").agg(F.avg("volume"), F.stddev_pop("volume")).first()
     assert abs(stats[0]) < 1e-9 and abs(stats[1] - 1) < 1e-9
+
+
+def test_one_fold_alone_equals_its_share_of_all_folds(spark):
+    # made-up series of several lengths, already numbered
+    ix = spark.createDataFrame([(s, i, n) for s, n in enumerate([3, 14, 40]) for i in range(n)], "series int, rn long, n long")
+    for roles in (partial(S.forward_chaining_roles, ix, 5), partial(S.rolling_roles, ix, 8, 3), partial(S.expanding_roles, ix, 10, 4)):
+        every = sorted(map(tuple, roles().select("fold", "series", "rn", "role").collect()))
+        folds = range(max(r[0] for r in every) + 1)
+        assert len(folds) > 1
+        assert every == [r for k in folds for r in sorted(map(tuple, roles(only=k).select("fold", "series", "rn", "role").collect()))]
