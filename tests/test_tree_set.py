@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from barflow.models import tree as T
@@ -36,6 +37,20 @@ def test_spans_give_the_folds_of_roles(spark):
         assert sorted(map(tuple, trained.union(tested).collect())) == sorted(map(tuple, roles(ix).select("fold", "role", "series", "rn").collect()))
 
 
+def test_each_fold_has_the_tree_of_its_own_rows(spark):
+    ix, features, strategies = _series(spark, [4, 900, 1333]), ["a", "b", "c"], _strategies()
+    settings = T.TreeSettings(max_depth=3, min_leaf=50)  # large leaves, so that no two splits or classes are equally good
+    found = grow_trees(ix, features, {name: spans for name, (spans, _) in strategies.items()}, F.col("draw"), settings)
+    assert {f.strategy for f in found} == set(strategies)
+    for f in [f for f in found if f.fold == 0 and f.strategy in ("time", "chain")]:
+        rows = strategies[f.strategy][1](ix).filter(F.col("fold") == 0)
+        model = T.fit_tree(rows.filter("role = 'train'"), features, settings)
+        scored = T.score_tree(model, rows.filter("role = 'test'"), ["label"])
+        expected = {(r.label, r.prediction): r["count"] for r in scored.groupBy("label", "prediction").count().collect()}
+        assert expected == {(a, p): f.tested[a, p] for a in range(3) for p in range(3) if f.tested[a, p]}
+        assert f.tree.importances(3) == pytest.approx([v for _, v in T.importances(model, features)])
+
+
 def test_more_folds_take_no_more_passes(spark):
     ix, jobs = _series(spark, [400]), []
     for width in (150, 20):
